@@ -9,9 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators import reports
-from flightlake.plans.layers import facts_from_raw
-from flightlake.sources.files import read_inputs
+from flightlake.operators import (
+    analytics,
+    checks,
+    clean,
+    derive,
+    enrich,
+    graph,
+    history,
+    models,
+    profile,
+    reports,
+    revisions,
+    star,
+)
+from flightlake.plans.layers import enriched_from_raw, facts_from_raw, silver_tables
+from flightlake.sources.files import read_inputs, read_table
 
 
 def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +70,265 @@ def yearly_delay_trend_rowwise(spark: SparkSession, tables_dir: str, first_year:
 
 def cancellations_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cancellations_by_carrier_year(report_facts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- row-level cleaning steps
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "arrival_stats")
+
+
+def drop_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.drop_exact_duplicates(_raw(spark, tables_dir))
+
+
+def cast_and_drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_and_drop_missing(_raw(spark, tables_dir))
+
+
+def derive_month_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.derive_month_date(_raw(spark, tables_dir))
+
+
+def normalize_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.normalize_categoricals(_raw(spark, tables_dir))
+
+
+def filter_corrupt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.filter_corrupt_rows(_raw(spark, tables_dir))
+
+
+def normalize_all_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.normalize_all_strings(read_table(spark, tables_dir, "airport_lookup"))
+
+
+def derive_on_time_flag(spark: SparkSession, tables_dir: str, threshold: float = 15) -> DataFrame:
+    return derive.derive_on_time_flag(_raw(spark, tables_dir), threshold)
+
+
+def derive_total_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.derive_total_delay(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def validate_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.validate_columns(_raw(spark, tables_dir))
+
+
+def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_schema(_raw(spark, tables_dir))
+
+
+def profile_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_row_count(_raw(spark, tables_dir))
+
+
+def profile_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_null_counts(_raw(spark, tables_dir))
+
+
+def profile_numeric_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_numeric_stats(_raw(spark, tables_dir))
+
+
+def profile_distinct_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_distinct_sample(_raw(spark, tables_dir))
+
+
+def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.raw_profile(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- enrichment and the star
+
+
+def _silver(spark: SparkSession, tables_dir: str):
+    return silver_tables(*read_inputs(spark, tables_dir))
+
+
+def enrich_carrier_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver, carriers, _ = _silver(spark, tables_dir)
+    return enrich.enrich_carrier_name(silver, carriers)
+
+
+def enrich_airport_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver, _, airports = _silver(spark, tables_dir)
+    return enrich.enrich_airport_name(silver, airports)
+
+
+def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enriched_from_raw(*read_inputs(spark, tables_dir))
+
+
+def build_dim_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.build_dim_carrier(_enriched(spark, tables_dir))
+
+
+def build_dim_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.build_dim_airport(_enriched(spark, tables_dir))
+
+
+def keyed_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Enriched rows and both dimensions keyed 1..n by code, then name."""
+    enriched = _enriched(spark, tables_dir)
+    dim_c = star.key_dim_carrier(star.build_dim_carrier(enriched))
+    dim_a = star.key_dim_airport(star.build_dim_airport(enriched))
+    return enriched, dim_c, dim_a
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, dim_c, dim_a = keyed_dimensions(spark, tables_dir)
+    return star.surrogate_key_table(dim_c, dim_a)
+
+
+def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    enriched, dim_c, dim_a = keyed_dimensions(spark, tables_dir)
+    return star.build_fact(enriched, dim_c, dim_a)
+
+
+def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    enriched = _enriched(spark, tables_dir)
+    return checks.conform_to_schema(star.build_dim_carrier(enriched), star.build_dim_airport(enriched))
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver, carriers, airports = _silver(spark, tables_dir)
+    enriched = enrich.enriched_rows(silver, carriers, airports)
+    return checks.check_unique_keys(
+        silver, carriers, airports, star.build_dim_carrier(enriched), star.build_dim_airport(enriched)
+    )
+
+
+def unmatched_lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unmatched_lookup_codes(*_silver(spark, tables_dir))
+
+
+def measure_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.measure_consistency_check(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- deliveries and revisions
+
+
+def latest_revision_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.latest_revision_per_key(_raw(spark, tables_dir))
+
+
+def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.revision_audit(_raw(spark, tables_dir))
+
+
+def late_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.late_delivery_summary(_raw(spark, tables_dir))
+
+
+def cleaning_loss_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.cleaning_loss_by_file(_raw(spark, tables_dir))
+
+
+def carrier_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.carrier_name_history(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- analytics over fact rows
+
+
+def delay_rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_rate_by_carrier_year(report_facts(spark, tables_dir))
+
+
+def delay_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_rate_by_country(report_facts(spark, tables_dir))
+
+
+def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_seasonality(report_facts(spark, tables_dir))
+
+
+def cancellation_rate_by_airport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cancellation_rate_by_airport_year(report_facts(spark, tables_dir))
+
+
+def cause_minutes_pivot_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cause_minutes_pivot_by_year(report_facts(spark, tables_dir))
+
+
+def cause_share_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cause_share_by_carrier(report_facts(spark, tables_dir))
+
+
+def dominant_cause_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.dominant_cause_by_airport(report_facts(spark, tables_dir))
+
+
+def top_delayed_airports_per_carrier(
+    spark: SparkSession, tables_dir: str, k: int = 5, min_flights: int = 1000
+) -> DataFrame:
+    return analytics.top_delayed_airports_per_carrier(report_facts(spark, tables_dir), k, min_flights)
+
+
+def yoy_carrier_delay_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.yoy_carrier_delay_change(report_facts(spark, tables_dir))
+
+
+def rolling_12m_airport_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_12m_airport_delay_rate(report_facts(spark, tables_dir))
+
+
+def delay_rollup_year_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_rollup_year_carrier(report_facts(spark, tables_dir))
+
+
+def carrier_market_share_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_market_share_by_airport(report_facts(spark, tables_dir))
+
+
+def airport_carrier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_carrier_concentration(report_facts(spark, tables_dir))
+
+
+def airports_served_per_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airports_served_per_carrier_year(report_facts(spark, tables_dir))
+
+
+def carrier_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_rank_by_year(report_facts(spark, tables_dir))
+
+
+def cancellation_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cancellation_spikes(report_facts(spark, tables_dir))
+
+
+def airport_delay_shrunk_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_delay_shrunk_rate(report_facts(spark, tables_dir))
+
+
+def approx_airports_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_airports_per_carrier(report_facts(spark, tables_dir))
+
+
+def approx_delay_per_flight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_delay_per_flight_quantiles(report_facts(spark, tables_dir))
+
+
+def sampled_delay_rate_by_carrier(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
+    return analytics.sampled_delay_rate_by_carrier(report_facts(spark, tables_dir), fraction)
+
+
+def carrier_airport_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.carrier_airport_components(report_facts(spark, tables_dir))
+
+
+def delay_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.delay_rate_forecast(report_facts(spark, tables_dir))
+
+
+def delay_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.delay_rate_model(report_facts(spark, tables_dir))
+
+
+def airport_cause_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.airport_cause_clusters(report_facts(spark, tables_dir))
