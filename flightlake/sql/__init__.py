@@ -26,4 +26,8 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    return "WITH " + _text("common").strip().rstrip(",") + "\n" + _text(name)
+    common = _text("common").strip().rstrip(",")
+    body = _text(name).strip()
+    if body[:5].upper() == "WITH ":
+        return "WITH " + common + ",\n" + body[5:]
+    return "WITH " + common + "\n" + body
