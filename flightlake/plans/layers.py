@@ -238,3 +238,20 @@ def layered_etl_run(
         except Exception as exc:
             raise StageError(stage, str(exc)) from exc
     return result
+
+
+# ---------------------------------------------------------------- quarantine
+
+
+def quarantine_bad_rows(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:
+    """Write silver rows and, beside them, every dropped raw row with its reason; returns the quarantine.
+
+    Reasons follow the silver rules in order; quarantined plus silver rows equal the
+    input rows in number.
+    """
+    from flightlake.operators.revisions import split_by_silver_rules
+
+    silver, dropped = split_by_silver_rules(raw)
+    overwrite_parquet(silver, layout.path("silver", "cleaned_dataset"))
+    overwrite_parquet(dropped, layout.path("silver", "quarantine"))
+    return spark.read.parquet(layout.path("silver", "quarantine"))

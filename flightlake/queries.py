@@ -23,7 +23,14 @@ from flightlake.operators import (
     revisions,
     star,
 )
-from flightlake.plans.layers import enriched_from_raw, facts_from_raw, silver_tables
+from pyspark.sql import functions as F
+
+from flightlake.plans import gold_sql as gold_views
+from flightlake.plans import incremental, layers
+from flightlake.plans.layers import Layout, enriched_from_raw, facts_from_raw, silver_tables
+from flightlake.schemas import SILVER_COLUMNS
+from flightlake.session import scratch_path
+from flightlake.sources import catalog, files
 from flightlake.sources.files import read_inputs, read_table
 
 
@@ -332,3 +339,87 @@ def delay_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_cause_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.airport_cause_clusters(report_facts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- layer jobs that write tables
+
+
+def _layout(spark: SparkSession, name: str) -> Layout:
+    return Layout(scratch_path(spark, name))
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.bronze_ingest(spark, *read_inputs(spark, tables_dir), _layout(spark, "bronze"))
+
+
+def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "silver")
+    layers.bronze_ingest(spark, *read_inputs(spark, tables_dir), layout)
+    return layers.silver_clean(spark, layout)
+
+
+def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "gold")
+    layers.bronze_ingest(spark, *read_inputs(spark, tables_dir), layout)
+    layers.silver_clean(spark, layout)
+    return layers.gold_star_build(spark, layout)
+
+
+def layered_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.layered_etl_run(spark, *read_inputs(spark, tables_dir), _layout(spark, "etl"))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.quarantine_bad_rows(spark, _raw(spark, tables_dir), _layout(spark, "quarantine"))
+
+
+def parquet_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the statistics twice to one folder and reads the folder back."""
+    raw = _raw(spark, tables_dir)
+    path = scratch_path(spark, "parquet-overwrite")
+    files.overwrite_parquet(raw, path)
+    files.overwrite_parquet(raw, path)
+    return spark.read.parquet(path)
+
+
+def partitioned_silver_write(spark: SparkSession, tables_dir: str, from_year: int = 2010) -> DataFrame:
+    """Silver written with one folder per year, read back with a year filter that prunes folders."""
+    silver, _, _ = _silver(spark, tables_dir)
+    path = scratch_path(spark, "silver-by-year")
+    files.write_partitioned_by_year(silver, path)
+    return files.read_partitioned(spark, path, list(SILVER_COLUMNS)).filter(F.col("year") >= from_year)
+
+
+def publish_dual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver published to a Parquet folder and to the catalog table silver.cleaned_dataset."""
+    silver, _, _ = _silver(spark, tables_dir)
+    base = scratch_path(spark, "publish")
+    catalog.publish_dual(
+        spark, silver, f"{base}/parquet/cleaned_dataset", catalog.catalog_table_sink(spark, "silver", "cleaned_dataset", base)
+    )
+    return spark.table("silver.cleaned_dataset").select(*SILVER_COLUMNS)
+
+
+def incremental_carrier_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = read_table(spark, tables_dir, "carrier_ids")
+    return incremental.incremental_carrier_dimension(stored, _enriched(spark, tables_dir))
+
+
+def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.monthly_incremental_carrier_dimension(*read_inputs(spark, tables_dir))
+
+
+def _unchecked_star(spark: SparkSession, tables_dir: str) -> layers.GoldStar:
+    """The gold star built without enforcing unique codes, as the input carries codes with two names."""
+    silver, carriers, airports = _silver(spark, tables_dir)
+    return layers.build_gold_star(spark, silver, carriers, airports, enforce_unique=False)
+
+
+def gold_sql(spark: SparkSession, tables_dir: str, text: str | None = None) -> DataFrame:
+    """Caller SQL over the gold views; by default the per-carrier delay report."""
+    star_ = _unchecked_star(spark, tables_dir)
+    return gold_views.gold_sql(spark, star_, text or gold_views.REPORT_SQL["delay_rate_by_carrier"])
+
+
+def gold_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_views.gold_report_suite(spark, _unchecked_star(spark, tables_dir))
