@@ -28,9 +28,8 @@ def enrich_carrier_name(
         carrier_lookup.select(F.col("carrier").alias("_lk_carrier"), F.col("carrier_name").alias("_lk_name"))
         .distinct()
     )
-    joined = silver.join(
-        maybe_broadcast(lookup, max_broadcast_rows), F.col("carrier") == F.col("_lk_carrier"), "left"
-    )
+    small = maybe_broadcast(lookup, max_broadcast_rows, bound=carrier_lookup)
+    joined = silver.join(small, F.col("carrier") == F.col("_lk_carrier"), "left")
     return joined.withColumn("carrier_name", F.coalesce("_lk_name", "carrier_name")).drop("_lk_carrier", "_lk_name")
 
 
@@ -51,7 +50,8 @@ def enrich_airport_name(
         F.col("iata_code").alias("_lk_code"),
     ).distinct()
     lookup = lookup.filter(F.col("_lk_code").isNotNull())
-    joined = silver.join(maybe_broadcast(lookup, max_broadcast_rows), F.col("airport") == F.col("_lk_code"), "left")
+    small = maybe_broadcast(lookup, max_broadcast_rows, bound=airport_lookup)
+    joined = silver.join(small, F.col("airport") == F.col("_lk_code"), "left")
     return (
         joined.withColumn("airport_name", F.coalesce("_lk_name", "airport_name"))
         .withColumn("iso_country", F.col("_lk_country"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.session import ensure_checkpoint_dir
+from flightlake.session import materialize
 
 
 def connected_components(membership: DataFrame, node: str, group: str) -> DataFrame:
@@ -14,13 +14,11 @@ def connected_components(membership: DataFrame, node: str, group: str) -> DataFr
     Min-label propagation over the node-group bipartite graph: a group takes the smallest
     label of its nodes, a node the smallest label of its groups, until nothing changes.
     Each round is two aggregations over the membership pairs, reduced map-side; the
-    labels are checkpointed every round so the lineage stays short. Rounds grow with the
+    labels are written to the shared folder every round so the lineage stays short. Rounds grow with the
     component diameter, and no pair of nodes is ever materialised.
     """
-    spark = membership.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    pairs = materialize(membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "pairs")
+    labels = materialize(pairs.select("n").distinct().withColumn("label", F.col("n")), "labels")
     while True:
         group_label = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
         proposed = (
@@ -28,9 +26,14 @@ def connected_components(membership: DataFrame, node: str, group: str) -> DataFr
             .groupBy("n")
             .agg(F.min("glabel").alias("new_label"))
         )
-        updated = labels.join(proposed, "n", "left").select(
-            "n", F.least("label", F.coalesce("new_label", "label")).alias("label"), (F.col("new_label") < F.col("label")).alias("_changed")
-        ).checkpoint(eager=True)
+        updated = materialize(
+            labels.join(proposed, "n", "left").select(
+                "n",
+                F.least("label", F.coalesce("new_label", "label")).alias("label"),
+                (F.col("new_label") < F.col("label")).alias("_changed"),
+            ),
+            "labels",
+        )
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.select("n", "label")
         if changed == 0:

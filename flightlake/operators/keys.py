@@ -1,9 +1,10 @@
 """Deterministic surrogate keys for dimensions and the fact.
 
 Ids are the 1-based position of a row in a total order of its columns, so they depend
-only on the data, never on partitioning. The numbering is distributed: rows are range
-partitioned and sorted, each row gets its in-partition position, and a table of one row
-per partition supplies the running offsets. No step funnels the table through one task.
+only on the data, never on partitioning. A table proven small (a dimension) is numbered
+by one ordered window. A larger one is numbered distributed: rows are range partitioned
+and sorted, each row gets its in-partition position, and a table of one row per
+partition supplies the running offsets, so no step funnels the table through one task.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.session import ensure_checkpoint_dir
+from flightlake.session import BROADCAST_ROW_LIMIT, has_at_most, materialize
 
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -35,6 +36,7 @@ def dense_ids(
     start: int = 1,
     nulls_first: bool = False,
     partitions: int | None = None,
+    single_task_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_by`` (UTF-8 byte order).
 
@@ -42,19 +44,21 @@ def dense_ids(
     carries its own sort direction.
 
     Rows equal in every ``order_by`` column are interchangeable, so include enough columns
-    to make the order total where that matters. The range-partitioned rows are
-    checkpointed once, so the per-partition counts and the numbered rows come from the
-    same materialised partitioning even if an executor is lost and work is redone.
+    to make the order total where that matters. Up to ``single_task_rows`` rows (checked
+    by reading at most one more) are numbered in one ordered window. Beyond that the
+    range-partitioned rows are written once to the shared folder, so the per-partition
+    counts and the numbered rows come from the same partitioning even if an executor is
+    lost and work is redone.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by, nulls_first)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    if single_task_rows and has_at_most(df, single_task_rows):
+        ranked = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+        return df.withColumn(id_col, ranked.cast("long"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id()),
+        "numbered",
     )
     part = F.shiftright(F.col("_pos"), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -68,8 +72,12 @@ def dense_ids(
 
 
 def assign_dimension_ids(dim: DataFrame, code: str, name: str, id_col: str) -> DataFrame:
-    """Ids 1..n over the members of a dimension ordered by code, then name, NULL last."""
-    return dense_ids(dim, [code, name], id_col).select(id_col, code, name)
+    """Ids 1..n over the members of a dimension ordered by code, then name, NULL last.
+
+    The keyed dimension is stored once in the shared folder: it is joined and checked
+    several times, and each use then reads a few rows instead of recomputing its source.
+    """
+    return materialize(dense_ids(dim, [code, name], id_col).select(id_col, code, name), f"dimension-{code}")
 
 
 def extend_dimension(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import percentage, ratio
 from flightlake.schemas import CAUSE_MINUTES, CAUSES
-from flightlake.session import maybe_broadcast
+from flightlake.session import materialize, maybe_broadcast
 
 
 def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: int = 2000) -> DataFrame:
@@ -97,7 +97,7 @@ def delay_rate_model(
         "year", "month", "carrier", "airport", "arr_flights",
         ratio("arr_del15", "arr_flights").alias("_y"), F.col("arr_flights").cast("double").alias("_w"),
     )
-    train = rows.filter(F.col("year") < test_year).checkpoint(eager=True)
+    train = materialize(rows.filter(F.col("year") < test_year), "training-rows")
     mu = train.agg(ratio(F.sum(F.col("_w") * F.col("_y")), F.sum("_w")).alias("mu")).first()["mu"] or 0.0
     effects = {
         "carrier": train.select("carrier").distinct().withColumn("_e_carrier", F.lit(0.0)),
@@ -116,8 +116,8 @@ def delay_rate_model(
             scored = with_effects(train)
             others = [F.col(f"_e_{k}") for k in effects if k != key]
             resid = F.col("_y") - F.lit(mu) - others[0] - others[1]
-            effects[key] = _weighted_effect(scored.withColumn("_r", resid), key, f"_e_{key}", shrink).checkpoint(
-                eager=True
+            effects[key] = materialize(
+                _weighted_effect(scored.withColumn("_r", resid), key, f"_e_{key}", shrink), f"effect-{key}"
             )
 
     test = rows.filter(F.col("year") == test_year)

@@ -67,5 +67,5 @@ def build_fact(
         maybe_broadcast(carriers, max_broadcast_rows), F.col("carrier") == F.col("_dim_carrier"), "inner"
     ).join(maybe_broadcast(airports, max_broadcast_rows), F.col("airport") == F.col("_dim_airport"), "inner")
     payload = [c for c in FACT_COLUMNS if c != "flight_id"]
-    keyed = dense_ids(joined.select(*payload), payload, "flight_id")
+    keyed = dense_ids(joined.select(*payload), payload, "flight_id", single_task_rows=0)
     return keyed.select(*FACT_COLUMNS)

@@ -16,7 +16,7 @@ from flightlake.operators.clean import clean_statistics, filter_corrupt_rows, no
 from flightlake.operators.enrich import enriched_rows, fact_rows
 from flightlake.operators.keys import dense_ids, extend_dimension
 from flightlake.schemas import STAT_COLUMNS
-from flightlake.session import maybe_broadcast
+from flightlake.session import materialize, maybe_broadcast
 
 
 def incremental_carrier_dimension(stored: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def load_delivery(
             e = F.col(c).eqNullSafe(F.col(f"_l_{c}"))
             cond = e if cond is None else cond & e
         stats = stats.join(loaded.select(*[F.col(c).alias(f"_l_{c}") for c in STAT_COLUMNS]), cond, "left_anti")
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats, "delivery-rows")
     silver = clean_statistics(stats)
     enriched = enriched_rows(silver, normalize_all_strings(carriers), normalize_all_strings(airports))
     members = enriched.filter(F.col("carrier").isNotNull()).select("carrier", "carrier_name").distinct()
@@ -140,7 +140,8 @@ def load_delivery(
         stored = spark.read.parquet(store.dim_carrier)
         dim = extend_dimension(
             stored, members, "carrier", "carrier_name", "carrier_id", match_on=("carrier", "carrier_name"), order_by=order
-        ).checkpoint(eager=True)
+        )
+        dim = materialize(dim, "carrier-dimension")
         new_members = dim.join(stored.select("carrier_id"), "carrier_id", "left_anti")
     new_members.write.mode("append").parquet(store.dim_carrier)
     fact_rows(enriched).write.mode("append").parquet(store.fact)

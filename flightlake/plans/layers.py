@@ -31,7 +31,7 @@ from flightlake.operators.star import (
     key_dim_carrier,
 )
 from flightlake.schemas import FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
-from flightlake.session import ensure_checkpoint_dir
+from flightlake.session import ensure_checkpoint_dir, materialize
 from flightlake.sources.files import overwrite_parquet, read_partitioned
 
 BRONZE_TABLES = ("raw_dataset", "carrier_lookup", "airport_lookup")
@@ -145,7 +145,7 @@ def _keyed_dimension(
     else:
         keyed = key_fn(members)
     # Materialised so the stored folder can be replaced while this result is still in use.
-    return keyed.checkpoint(eager=True)
+    return materialize(keyed, id_col)
 
 
 def build_gold_star(

@@ -29,7 +29,7 @@ from flightlake.plans import gold_sql as gold_views
 from flightlake.plans import incremental, layers
 from flightlake.plans.layers import Layout, enriched_from_raw, facts_from_raw, silver_tables
 from flightlake.schemas import SILVER_COLUMNS
-from flightlake.session import scratch_path
+from flightlake.session import materialize, scratch_path
 from flightlake.sources import catalog, files
 from flightlake.sources.files import read_inputs, read_table
 
@@ -179,8 +179,8 @@ def build_dim_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Enriched rows and both dimensions keyed 1..n by code, then name."""
-    enriched = _enriched(spark, tables_dir)
+    """Enriched rows (stored once in the shared folder) and both dimensions keyed 1..n by code, then name."""
+    enriched = materialize(_enriched(spark, tables_dir), "enriched")
     dim_c = star.key_dim_carrier(star.build_dim_carrier(enriched))
     dim_a = star.key_dim_airport(star.build_dim_airport(enriched))
     return enriched, dim_c, dim_a

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables, as the session names it.
 
     Uses the SparkContext checkpoint folder, falling back to ``spark.checkpoint.dir``.
-    Raises when neither is set: a machine-local folder would not survive a lost executor.
+    A session running in local mode (one machine) without either gets a new temporary
+    folder; on a cluster the setting is required, because a machine-local folder would
+    not survive a lost executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="flightlake-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder for intermediate tables: set spark.checkpoint.dir "
         "(or SparkContext.setCheckpointDir) to a folder every executor can reach."
@@ -56,10 +62,23 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven below ``max_rows``.
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven to be at most ``max_rows``.
+
+    ``bound`` is a cheaper DataFrame with at least as many rows as ``df`` (for example a
+    lookup before de-duplication), counted instead of ``df``. Beyond the bound the side
+    is left to a shuffle join, which adaptive execution may still turn into a broadcast
+    from runtime statistics.
+    """
+    return F.broadcast(df) if has_at_most(bound if bound is not None else df, max_rows) else df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Beyond the bound the side is left to a shuffle join, which adaptive execution may
-    still turn into a broadcast from runtime statistics.
+    Cuts the lineage: later actions read the stored rows instead of recomputing them,
+    and a lost executor costs a re-read, never a different answer.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
