@@ -292,3 +292,21 @@ def sampled_delay_rate_by_carrier(facts: DataFrame, fraction: float = 0.1, seed:
         F.count(F.lit(1)).alias("sample_rows"),
         percentage(F.sum("arr_del15"), F.sum("arr_flights")).alias("est_delay_percentage"),
     )
+
+
+def cause_trend_by_carrier_year(facts: DataFrame) -> DataFrame:
+    """Each carrier's delay minutes per cause and year, with the cause's share of that year's minutes.
+
+    One row per (carrier, year, cause); NULL year is a group of its own. Shows which causes
+    move a carrier's delays from one year to the next.
+    """
+    wide = facts.groupBy("carrier", "year").agg(*[F.sum(m).alias(f"_m_{c}") for c, m in zip(CAUSES, CAUSE_MINUTES)])
+    causes = F.array(*[F.struct(F.lit(c).alias("cause"), F.col(f"_m_{c}").alias("minutes")) for c in CAUSES])
+    long = wide.select("carrier", "year", F.inline(causes))
+    total = F.sum(F.coalesce("minutes", F.lit(0.0))).over(Window.partitionBy("carrier", "year"))
+    return long.select("carrier", "year", "cause", "minutes", ratio("minutes", total).alias("share"))
+
+
+def delay_rate_by_carrier_airport_month(facts: DataFrame) -> DataFrame:
+    """Rate per (carrier, airport, year, month), the finest grain of the feed, for drill-down."""
+    return facts.groupBy("carrier", "airport", "year", "month").agg(*rate_columns())

@@ -423,3 +423,11 @@ def gold_sql(spark: SparkSession, tables_dir: str, text: str | None = None) -> D
 
 def gold_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_views.gold_report_suite(spark, _unchecked_star(spark, tables_dir))
+
+
+def cause_trend_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cause_trend_by_carrier_year(report_facts(spark, tables_dir))
+
+
+def delay_rate_by_carrier_airport_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_rate_by_carrier_airport_month(report_facts(spark, tables_dir))
