@@ -57,9 +57,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flightlake-{name}-{uuid.uuid4().hex}"
 
 
+# Row bounds already proven in this process, keyed by application, plan and input files.
+_PROVEN: dict[tuple, bool] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them.
+
+    A result is remembered for the same plan over the same input files in the same
+    application, so a lookup read by many queries is counted once; rewritten files carry
+    new names and are counted again.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN[key]
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:

@@ -29,11 +29,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table, projecting it onto its declared column order and types."""
+    """Read one input table, projecting it onto its declared column order and types.
+
+    A table already stored with the declared names and types is returned as read.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     schema = INPUT_SCHEMAS.get(name)
     if schema is None:
         return df
+    stored = [(f.name, f.dataType) for f in df.schema.fields]
+    if stored == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
