@@ -103,20 +103,16 @@ def run_report(spark: SparkSession, star: GoldStar, name: str, **overrides) -> D
 def gold_report_suite(spark: SparkSession, star: GoldStar) -> DataFrame:
     """All nine reports one after another, delivered as one table: report, position, row as JSON.
 
-    ``position`` keeps each report's own row order.
+    ``position`` increases along each report's own row order (it is unique, not dense), so
+    no report is funnelled through one task to be numbered.
     """
     out = None
     for name in REPORT_SQL:
         rows = run_report(spark, star, name)
-        numbered = rows.select(F.to_json(F.struct(*rows.columns)).alias("result")).withColumn(
-            "position", F.row_number().over(_in_order()).cast("int")
+        part = rows.select(
+            F.lit(name).alias("report"),
+            F.monotonically_increasing_id().alias("position"),
+            F.to_json(F.struct(*rows.columns)).alias("result"),
         )
-        part = numbered.select(F.lit(name).alias("report"), "position", "result")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def _in_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.monotonically_increasing_id())
