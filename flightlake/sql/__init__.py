@@ -1,4 +1,4 @@
-"""Reference SQL, written independently for DuckDB, stating what each query returns.
+"""Expected-result SQL, written independently for DuckDB, stating what each query returns.
 
 Each ``<query>.sql`` is a final SELECT over the common table expressions of
 ``common.sql`` (silver rows, cleaned lookups, enriched rows and fact rows), which read
@@ -16,7 +16,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
@@ -24,7 +24,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
     common = _text("common").strip().rstrip(",")
     body = _text(name).strip()

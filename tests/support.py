@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL and with plain Python."""
+"""Helpers to compare Spark results with DuckDB results and with plain Python."""
 
 from __future__ import annotations
 

@@ -8,13 +8,13 @@ from collections import defaultdict
 import pytest
 
 from flightlake import queries
-from flightlake.sql import reference_sql
+from flightlake.sql import expected_sql
 from tests.support import duck_rows
 
 
 def _facts_sql(select: str) -> str:
-    """DuckDB SQL over the reference fact rows: ``select`` may use the ``facts`` CTE."""
-    return reference_sql("delayed_flight_percentage").rsplit("\nSELECT", 1)[0] + "\n" + select
+    """DuckDB SQL over the expected fact rows: ``select`` may use the ``facts`` CTE."""
+    return expected_sql("delayed_flight_percentage").rsplit("\nSELECT", 1)[0] + "\n" + select
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from flightlake import queries
-from flightlake.sql import available, reference_sql
+from flightlake.sql import available, expected_sql
 from tests.support import assert_same_rows, duck_rows
 
 NAMES = available()
@@ -15,10 +15,10 @@ NAMES = available()
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_expected_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     job = getattr(queries, name)
     df = job(spark, tables)
-    names, expected = duck_rows(reference_sql(name), tables)
+    names, expected = duck_rows(expected_sql(name), tables)
     assert df.columns == names
     assert_same_rows(df.collect(), expected)
