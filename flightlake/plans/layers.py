@@ -31,7 +31,7 @@ from flightlake.operators.star import (
     key_dim_carrier,
 )
 from flightlake.schemas import FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
-from flightlake.session import ensure_checkpoint_dir, materialize
+from flightlake.session import materialize, shared_dir
 from flightlake.sources.files import overwrite_parquet, read_partitioned
 
 BRONZE_TABLES = ("raw_dataset", "carrier_lookup", "airport_lookup")
@@ -138,7 +138,7 @@ class GoldStar:
 def _keyed_dimension(
     spark: SparkSession, members: DataFrame, stored_path: str | None, code: str, name: str, id_col: str, key_fn
 ) -> DataFrame:
-    """Keep the ids of stored members, number new ones after them; materialised via checkpoint."""
+    """Keep the ids of stored members, number new ones after them; stored once in the shared folder."""
     if stored_path is not None and _exists(spark, stored_path):
         stored = spark.read.parquet(stored_path).select(id_col, code, name)
         keyed = extend_dimension(stored, members, code, name, id_col, match_on=(code, name))
@@ -161,7 +161,7 @@ def build_gold_star(
     With ``enforce_unique`` a code held by two distinct rows of a dimension, or of a
     lookup restricted to silver's codes, raises ``IntegrityError``.
     """
-    ensure_checkpoint_dir(spark)
+    shared_dir(spark)
     enriched = enriched_rows(silver, silver_carriers, silver_airports)
     members_c = build_dim_carrier(enriched)
     members_a = build_dim_airport(enriched)

@@ -47,11 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    shared_dir(spark)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for a table this run writes itself."""
     return f"{shared_dir(spark)}/flightlake-{name}-{uuid.uuid4().hex}"
