@@ -8,7 +8,7 @@ map-side, so a hot key never ships all its rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions import clean_text, to_whole_int
@@ -93,19 +93,14 @@ def split_by_silver_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Reasons in order: 'duplicate' (equal to the surviving row in the 21 statistic
     columns), 'missing_flights', 'negative_flights', 'bad_delay'. The survivor of each
     group is the copy with the smallest (source_file, received_at). Quarantined plus
-    silver rows equal the input rows in number.
+    silver rows equal the input rows in number; repeated copies are re-emitted from
+    their count.
     """
     copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    delivery = F.struct(F.col("source_file").alias("f"), F.col("received_at").alias("t"))
-    survivors = copies.groupBy(*STAT_COLUMNS).agg(F.min(delivery).alias("_first"))
-    cond = None
-    for c in STAT_COLUMNS:
-        e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        cond = e if cond is None else cond & e
-    renamed = survivors.select(*[F.col(c).alias(f"_s_{c}") for c in STAT_COLUMNS], "_first")
-    marked = copies.join(renamed, cond, "inner").withColumn(
-        "_is_survivor", (F.col("source_file") == F.col("_first.f")) & (F.col("received_at") == F.col("_first.t"))
-    )
+    # Copies from one delivery are already one row here, so each window partition holds
+    # one row per delivery that carried the record, not one per copy.
+    first = Window.partitionBy(*STAT_COLUMNS).orderBy(F.col("source_file").asc(), F.col("received_at").asc())
+    marked = copies.withColumn("_is_survivor", F.row_number().over(first) == 1)
     extra = F.when(F.col("_is_survivor"), F.col("_copies") - 1).otherwise(F.col("_copies"))
     duplicates = (
         marked.filter(extra > 0)
