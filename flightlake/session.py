@@ -89,3 +89,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, its lineage cut.
+
+    Spark removes the files when nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
