@@ -71,13 +71,21 @@ def find_leaks(
         items.select(F.col("item").alias("held"), F.xxhash64("item_words").alias("held_version"), "item_words"),
         F.col("item").eqNullSafe(F.col("held")) & (F.col("version") == F.col("held_version")),
     ).select(F.col("doc").alias("hit"), "item", "item_words", "shift")
-    both = laid.join(texts, F.col("doc").eqNullSafe(F.col("hit"))).withColumn("words", _words(F.col("body")))
-    agree = F.transform(
-        "item_words",
-        lambda word, i: F.when(
-            (i + F.col("shift") >= 0) & F.coalesce(F.get("words", F.greatest(i + F.col("shift"), F.lit(0))) == word, F.lit(False)), 1
-        ).otherwise(0),
-    )
+    both = laid.join(texts, F.col("doc").eqNullSafe(F.col("hit")))
+
+    def agreeing(words: Column) -> Column:
+        """1 for each word of the item that stands at its place in the document, else 0."""
+        return F.transform(
+            "item_words",
+            lambda word, i: F.when(
+                (i + F.col("shift") >= 0) & F.coalesce(F.get(words, F.greatest(i + F.col("shift"), F.lit(0))) == word, F.lit(False)),
+                1,
+            ).otherwise(0),
+        )
+
+    # Exploding a single value computes the words once a row, not once for each word of the item.
+    laid_out = both.select("doc", "item", "item_words", "shift", F.explode(F.array(_words(F.col("body")))).alias("words"))
+    compared = laid_out.select("doc", "item", F.explode(F.array(agreeing(F.col("words")))).alias("agree"))
     length = F.least(F.size("agree"), F.lit(stretch))
     inside = F.transform(
         F.sequence(F.lit(1), F.size("agree") - length + 1),
@@ -85,8 +93,7 @@ def find_leaks(
     )
     matched = F.aggregate("agree", F.lit(0), lambda total, one: total + one)
     return (
-        both.select("doc", "item", agree.alias("agree"))
-        .where(F.array_max(inside) >= similarity * length)
+        compared.where(F.array_max(inside) >= similarity * length)
         .groupBy("doc", "item")
         .agg(F.max(matched).alias("matched_words"), F.max(F.size("agree")).alias("item_words"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched_words", "item_words")
