@@ -119,14 +119,15 @@ def mix_sources(
             by_shard, "plan_source string, plan_shard long, words long, mix_source_size long, mix_target double, quota long"
         )
     )
+    shares = shares.withColumnsRenamed({"words": "mix_words", "quota": "mix_quota"})
     if len(sources) * shards <= 100_000:  # rows of 60 bytes
         shares = F.broadcast(shares)
     order = Window.partitionBy("mix_source", "mix_shard").orderBy("mix_draw", id_col, "mix_size")
     end = F.sum("mix_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    read = F.least(F.col("quota") * block, F.ceil(F.col("words") * most))
+    read = F.least(F.col("mix_quota") * block, F.ceil(F.col("mix_words") * most))
     start = F.col("mix_end") - F.col("mix_size")
     taken = sum(
-        F.greatest(F.lit(0), F.least(F.col("mix_size"), read - start - F.col("words") * i)) for i in range(math.ceil(most))
+        F.greatest(F.lit(0), F.least(F.col("mix_size"), read - start - F.col("mix_words") * i)) for i in range(math.ceil(most))
     )
     return (
         sized.join(shares, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_shard") == F.col("plan_shard")))

@@ -165,6 +165,7 @@ def drop_near_duplicates(
         .where(F.col(id_col).eqNullSafe(F.col("component_id")))
         .groupBy("root")
         .agg(F.min("fingerprint").alias("_first"), F.min("component_id").alias("_id"))
+        .select("_first", "_id")
     )
     chosen = marked.join(first, (F.col("_print") == F.col("_first")) & F.col(id_col).eqNullSafe(F.col("_id")))
     return chosen.dropDuplicates(["_first"]).select(*docs.columns)

@@ -55,20 +55,16 @@ def train(texts: list[str], labels: np.ndarray, penalty: float = 1.0, steps: int
     """
     labels = np.asarray(labels, float)
     base = float(np.clip(labels.mean(), 1e-6, 1 - 1e-6)) if len(labels) else 0.01
-    sentences = [[features(m[0]) for m in SENTENCE.finditer(t or "")] for t in texts]
-    total, toxic = Counter(), Counter()
-    for label, parts in zip(labels, sentences, strict=True):
-        held = set().union(*parts)
-        total.update(held)
-        if label:
-            toxic.update(held)
-    names = sorted(f for f, k in toxic.items() if k >= 3 and k - total[f] * base > 4 * np.sqrt(total[f] * base * (1 - base)))
+    toxic = Counter(f for text, label in zip(texts, labels, strict=True) if label for f in features(text or ""))
+    candidates = {f for f, k in toxic.items() if k >= 3}
+    total = Counter(f for text in texts for f in candidates & features(text or ""))
+    names = sorted(f for f in candidates if toxic[f] - total[f] * base > 4 * np.sqrt(total[f] * base * (1 - base)))
     number = {f: i for i, f in enumerate(names)}
 
     of_doc, row, column = list(range(len(texts))), [], []  # the first row of each document has the bias alone
-    for doc, parts in enumerate(sentences):
-        for part in parts:
-            if held := number.keys() & part:
+    for doc, text in enumerate(texts):
+        for match in SENTENCE.finditer(text or ""):
+            if held := number.keys() & features(match[0]):
                 row += [len(of_doc)] * len(held)
                 column += sorted(number[f] for f in held)
                 of_doc.append(doc)
