@@ -195,7 +195,7 @@ def airports_served_per_carrier_year(facts: DataFrame) -> DataFrame:
         .groupBy("carrier", "year")
         .agg(
             F.count_distinct("airport").alias("airports"),
-            F.count_distinct("airport", "month").alias("airport_months"),
+            F.count_distinct(F.when(F.col("airport").isNotNull(), F.struct("airport", "month"))).alias("airport_months"),
         )
     )
 

@@ -13,36 +13,30 @@ from pyspark.sql import functions as F
 from flightlake.functions import to_whole_int
 from flightlake.operators.derive import ON_TIME_THRESHOLD, add_derived_fields
 from flightlake.schemas import FACT_INT_MEASURES
-from flightlake.session import BROADCAST_ROW_LIMIT, maybe_broadcast
 
 
-def enrich_carrier_name(
-    silver: DataFrame, carrier_lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def enrich_carrier_name(silver: DataFrame, carrier_lookup: DataFrame) -> DataFrame:
     """Left-join each row to every distinct lookup row with the same carrier code.
 
     ``carrier_name`` becomes the lookup's name when matched and not NULL, else the row's
-    own. NULL codes match nothing. The lookup is broadcast when its size is proven small.
+    own. NULL codes match nothing.
     """
     lookup = (
         carrier_lookup.select(F.col("carrier").alias("_lk_carrier"), F.col("carrier_name").alias("_lk_name"))
         .distinct()
     )
-    small = maybe_broadcast(lookup, max_broadcast_rows, bound=carrier_lookup)
-    joined = silver.join(small, F.col("carrier") == F.col("_lk_carrier"), "left")
+    joined = silver.join(lookup, F.col("carrier") == F.col("_lk_carrier"), "left")
     return joined.withColumn("carrier_name", F.coalesce("_lk_name", "carrier_name")).drop("_lk_carrier", "_lk_name")
 
 
-def enrich_airport_name(
-    silver: DataFrame, airport_lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def enrich_airport_name(silver: DataFrame, airport_lookup: DataFrame) -> DataFrame:
     """Left-join each row to every distinct lookup row whose ``iata_code`` equals its airport code.
 
     ``airport_name`` becomes the lookup's name when matched and not NULL, else the row's
     own; ``iso_country`` comes from the match, NULL when unmatched. A code listed under two
-    countries yields two rows. The airport list grows with the data, so it is broadcast
-    only behind a size check; beyond it the join shuffles and adaptive execution splits
-    hub airports that skew it.
+    countries yields two rows. The airport list grows with the data, so Spark decides by its
+    size whether to broadcast it; where the join shuffles, adaptive execution splits hub
+    airports that skew it.
     """
     lookup = airport_lookup.select(
         F.col("iso_country").alias("_lk_country"),
@@ -50,8 +44,7 @@ def enrich_airport_name(
         F.col("iata_code").alias("_lk_code"),
     ).distinct()
     lookup = lookup.filter(F.col("_lk_code").isNotNull())
-    small = maybe_broadcast(lookup, max_broadcast_rows, bound=airport_lookup)
-    joined = silver.join(small, F.col("airport") == F.col("_lk_code"), "left")
+    joined = silver.join(lookup, F.col("airport") == F.col("_lk_code"), "left")
     return (
         joined.withColumn("airport_name", F.coalesce("_lk_name", "airport_name"))
         .withColumn("iso_country", F.col("_lk_country"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.session import BROADCAST_ROW_LIMIT, has_at_most, materialize
+from flightlake.session import materialize
 
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -36,7 +36,6 @@ def dense_ids(
     start: int = 1,
     nulls_first: bool = False,
     partitions: int | None = None,
-    single_task_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_by`` (UTF-8 byte order).
 
@@ -44,17 +43,12 @@ def dense_ids(
     carries its own sort direction.
 
     Rows equal in every ``order_by`` column are interchangeable, so include enough columns
-    to make the order total where that matters. Up to ``single_task_rows`` rows (checked
-    by reading at most one more) are numbered in one ordered window. Beyond that the
-    range-partitioned rows are written once to the shared folder, so the per-partition
+    to make the order total where that matters. The range-partitioned rows are written once to the shared folder, so the per-partition
     counts and the numbered rows come from the same partitioning even if an executor is
     lost and work is redone.
     """
     spark = df.sparkSession
     order = _order(order_by, nulls_first)
-    if single_task_rows and has_at_most(df, single_task_rows):
-        ranked = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
-        return df.withColumn(id_col, ranked.cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = materialize(
         df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id()),

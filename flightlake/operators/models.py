@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import percentage, ratio
 from flightlake.schemas import CAUSE_MINUTES, CAUSES
-from flightlake.session import materialize, maybe_broadcast
+from flightlake.session import materialize
 
 
 def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: int = 2000) -> DataFrame:
@@ -108,7 +108,7 @@ def delay_rate_model(
     def with_effects(df: DataFrame) -> DataFrame:
         out = df
         for key, table in effects.items():
-            out = out.join(maybe_broadcast(table), key, "left")
+            out = out.join(table, key, "left")
         return out.fillna(0.0, subset=[f"_e_{k}" for k in effects])
 
     for _ in range(rounds):
@@ -134,7 +134,10 @@ def delay_rate_model(
 
 
 def airport_cause_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster airports by the share of their delay minutes due to each cause (Spark ML k-means)."""
+    """Cluster airports by the share of their delay minutes due to each cause (Spark ML k-means).
+
+    Airports without delay minutes have no shares and no cluster.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -143,18 +146,18 @@ def airport_cause_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataF
     total = filled[0]
     for x in filled[1:]:
         total = total + x
-    shares = sums.withColumn("total_minutes", total).filter(F.col("total_minutes") > 0)
-    shares = shares.select(
-        "airport", "total_minutes", *[(x / F.col("total_minutes")).alias(f"{c}_share") for c, x in zip(CAUSES, filled)]
-    )
+    shares = materialize(sums.withColumn("total_minutes", total).select(
+        "airport",
+        "total_minutes",
+        *[F.when(F.col("total_minutes") > 0, x / F.col("total_minutes")).alias(f"{c}_share") for c, x in zip(CAUSES, filled)],
+    ), "cause-shares")
     share_cols = [f"{c}_share" for c in CAUSES]
-    features = VectorAssembler(inputCols=share_cols, outputCol="_features").transform(shares)
+    delayed = F.coalesce(F.col("total_minutes") > 0, F.lit(False))
+    undecided = shares.filter(~delayed).select("airport", F.lit(None).cast("int").alias("cluster"), "total_minutes", *share_cols)
+    features = VectorAssembler(inputCols=share_cols, outputCol="_features").transform(shares.filter(delayed))
     n_airports = features.limit(k + 1).count()
     if n_airports == 0:
-        return shares.withColumn("cluster", F.lit(None).cast("int")).select(
-            "airport", "cluster", "total_minutes", *share_cols
-        )
+        return undecided
     model = KMeans(k=min(k, n_airports), seed=seed, featuresCol="_features", predictionCol="cluster").fit(features)
-    return model.transform(features).select(
-        "airport", F.col("cluster").cast("int"), "total_minutes", *share_cols
-    )
+    clustered = model.transform(features).select("airport", F.col("cluster").cast("int"), "total_minutes", *share_cols)
+    return clustered.unionByName(undecided)

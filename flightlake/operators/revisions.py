@@ -57,7 +57,8 @@ def revision_audit(raw: DataFrame) -> DataFrame:
 
 def late_delivery_summary(raw: DataFrame) -> DataFrame:
     """Rows and arrivals per reporting month and whole months between the month and its delivery."""
-    lag = (F.year("received_at") * 12 + F.month("received_at")) - (F.col("year") * 12 + F.col("month"))
+    received = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))  # in UTC
+    lag = (F.year(received) * 12 + F.month(received)) - (F.col("year") * 12 + F.col("month"))
     return (
         raw.filter(F.col("year").isNotNull() & F.col("month").between(1, 12))
         .groupBy("year", "month", lag.cast("int").alias("lag_months"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flightlake.operators.enrich import fact_rows
 from flightlake.operators.keys import assign_dimension_ids, dense_ids
 from flightlake.schemas import FACT_COLUMNS
-from flightlake.session import BROADCAST_ROW_LIMIT, maybe_broadcast
 
 
 def build_dim_carrier(enriched: DataFrame) -> DataFrame:
@@ -52,20 +51,23 @@ def build_fact(
     enriched: DataFrame,
     dim_carrier: DataFrame,
     dim_airport: DataFrame,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    own_member: bool = False,
 ) -> DataFrame:
     """Keyed fact: enriched rows with both codes, joined by code to every member holding it.
 
     A code held by two members doubles its rows; a clean star has one member per code.
+    With ``own_member`` the name must agree too, so that each row meets its own member only.
     ``flight_id`` is dense from 1 in the order of the stored columns, so identical rows
     are the only ones whose ids can swap between runs.
     """
-    carriers = dim_carrier.select(F.col("carrier_id"), F.col("carrier").alias("_dim_carrier"))
-    airports = dim_airport.select(F.col("airport_id"), F.col("airport").alias("_dim_airport"))
+    carriers = dim_carrier.select("carrier_id", F.col("carrier").alias("_dim_carrier"), F.col("carrier_name").alias("_c"))
+    airports = dim_airport.select("airport_id", F.col("airport").alias("_dim_airport"), F.col("airport_name").alias("_a"))
+    same_carrier, same_airport = F.col("carrier") == F.col("_dim_carrier"), F.col("airport") == F.col("_dim_airport")
+    if own_member:
+        same_carrier &= F.col("carrier_name").eqNullSafe(F.col("_c"))
+        same_airport &= F.col("airport_name").eqNullSafe(F.col("_a"))
     rows = fact_rows(enriched)
-    joined = rows.join(
-        maybe_broadcast(carriers, max_broadcast_rows), F.col("carrier") == F.col("_dim_carrier"), "inner"
-    ).join(maybe_broadcast(airports, max_broadcast_rows), F.col("airport") == F.col("_dim_airport"), "inner")
+    joined = rows.join(carriers, same_carrier).join(airports, same_airport)
     payload = [c for c in FACT_COLUMNS if c != "flight_id"]
-    keyed = dense_ids(joined.select(*payload), payload, "flight_id", single_task_rows=0)
+    keyed = dense_ids(joined.select(*payload), payload, "flight_id")
     return keyed.select(*FACT_COLUMNS)

@@ -16,7 +16,7 @@ from flightlake.operators.clean import clean_statistics, filter_corrupt_rows, no
 from flightlake.operators.enrich import enriched_rows, fact_rows
 from flightlake.operators.keys import dense_ids, extend_dimension
 from flightlake.schemas import STAT_COLUMNS
-from flightlake.session import materialize, maybe_broadcast
+from flightlake.session import materialize
 
 
 def incremental_carrier_dimension(stored: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def carrier_members_by_first_step(raw: DataFrame, carriers: DataFrame, airports:
     step-by-step result follows from one pass: the minimum step per member.
     """
     steps = delivery_order(raw)
-    with_step = raw.join(maybe_broadcast(steps.select("source_file", "step")), "source_file")
+    with_step = raw.join(steps.select("source_file", "step"), "source_file")
     rows = clean_statistics_keeping(with_step, "step")
     enriched = enriched_rows(rows, normalize_all_strings(carriers), normalize_all_strings(airports))
     return (

@@ -32,7 +32,7 @@ from flightlake.operators.star import (
 )
 from flightlake.schemas import FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from flightlake.session import materialize, shared_dir
-from flightlake.sources.files import overwrite_parquet, read_partitioned
+from flightlake.sources.files import overwrite_parquet, read_partitioned, write_partitioned_by_year
 
 BRONZE_TABLES = ("raw_dataset", "carrier_lookup", "airport_lookup")
 SILVER_TABLES = ("cleaned_dataset", "cleaned_carrier_lookup", "cleaned_airport_lookup")
@@ -50,10 +50,11 @@ class StageError(RuntimeError):
 class IntegrityError(ValueError):
     """The gold star would break a key constraint; nothing was written."""
 
-    def __init__(self, violations: list[tuple]):
+    def __init__(self, violations: list[tuple], total: int | None = None):
         self.violations = violations
+        self.total = total or len(violations)
         shown = "; ".join(f"{src} code {code!r} in {n} distinct rows" for src, code, n in violations[:20])
-        super().__init__(f"{len(violations)} key violation(s): {shown}")
+        super().__init__(f"{self.total} key violation(s), among them {shown}")
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def bronze_ingest(
     overwrite_parquet(raw, layout.path("bronze", "raw_dataset"))
     overwrite_parquet(carriers, layout.path("bronze", "carrier_lookup"))
     overwrite_parquet(airports, layout.path("bronze", "airport_lookup"))
-    return spark.read.parquet(layout.path("bronze", "raw_dataset")).select(*RAW_COLUMNS)
+    return spark.read.parquet(layout.path("bronze", "raw_dataset")).select(*raw.columns)
 
 
 # ---------------------------------------------------------------- silver
@@ -159,22 +160,24 @@ def build_gold_star(
     """Derive, enrich, key and check the star without writing it.
 
     With ``enforce_unique`` a code held by two distinct rows of a dimension, or of a
-    lookup restricted to silver's codes, raises ``IntegrityError``.
+    lookup restricted to silver's codes, raises ``IntegrityError``. Without it, each row is
+    keyed to the member of its own code and name.
     """
     shared_dir(spark)
     enriched = enriched_rows(silver, silver_carriers, silver_airports)
     members_c = build_dim_carrier(enriched)
     members_a = build_dim_airport(enriched)
     if enforce_unique:
-        found = check_unique_keys(silver, silver_carriers, silver_airports, members_c, members_a)
-        violations = [tuple(r) for r in found.orderBy("source", "code").limit(1000).collect()]
-        if violations:
-            raise IntegrityError(violations)
+        found = materialize(
+            check_unique_keys(silver, silver_carriers, silver_airports, members_c, members_a), "violations"
+        )
+        if total := found.count():
+            raise IntegrityError([tuple(r) for r in found.orderBy("source", "code").limit(20).collect()], total)
     stored_c = layout.path("gold", "dim_carrier") if layout else None
     stored_a = layout.path("gold", "dim_airport") if layout else None
     dim_c = _keyed_dimension(spark, members_c, stored_c, "carrier", "carrier_name", "carrier_id", key_dim_carrier)
     dim_a = _keyed_dimension(spark, members_a, stored_a, "airport", "airport_name", "airport_id", key_dim_airport)
-    fact = build_fact(enriched, dim_c, dim_a)
+    fact = build_fact(enriched, dim_c, dim_a, own_member=not enforce_unique)
     return GoldStar(dim_c, dim_a, fact)
 
 
@@ -194,7 +197,7 @@ def gold_star_build(spark: SparkSession, layout: Layout, enforce_unique: bool =
     overwrite_parquet(star.dim_carrier, layout.path("gold", "dim_carrier"))
     overwrite_parquet(star.dim_airport, layout.path("gold", "dim_airport"))
     fact_path = layout.path("gold", "fact_flight_performance")
-    star.fact.repartition("year").write.mode("overwrite").partitionBy("year").parquet(fact_path)
+    write_partitioned_by_year(star.fact, fact_path)
     return read_gold_fact(spark, layout)
 
 

@@ -31,7 +31,7 @@ from flightlake.plans.layers import Layout, enriched_from_raw, facts_from_raw, s
 from flightlake.schemas import SILVER_COLUMNS
 from flightlake.session import materialize, scratch_path
 from flightlake.sources import catalog, files
-from flightlake.sources.files import read_inputs, read_table
+from flightlake.sources.files import read_inputs, read_stored, read_table
 
 
 def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +122,11 @@ def derive_total_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.validate_columns(_raw(spark, tables_dir))
+    return profile.validate_columns(read_stored(spark, tables_dir, "arrival_stats"))
 
 
 def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_schema(_raw(spark, tables_dir))
+    return profile.profile_schema(read_stored(spark, tables_dir, "arrival_stats"))
 
 
 def profile_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def profile_distinct_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.raw_profile(_raw(spark, tables_dir))
+    return profile.raw_profile(read_stored(spark, tables_dir, "arrival_stats"))
 
 
 # ---------------------------------------------------------------- enrichment and the star
@@ -349,7 +349,8 @@ def _layout(spark: SparkSession, name: str) -> Layout:
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.bronze_ingest(spark, *read_inputs(spark, tables_dir), _layout(spark, "bronze"))
+    stored = (read_stored(spark, tables_dir, name) for name in ("arrival_stats", "carrier_lookup", "airport_lookup"))
+    return layers.bronze_ingest(spark, *stored, _layout(spark, "bronze"))
 
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,13 +417,13 @@ def _unchecked_star(spark: SparkSession, tables_dir: str) -> layers.GoldStar:
 
 
 def gold_sql(spark: SparkSession, tables_dir: str, text: str | None = None) -> DataFrame:
-    """Caller SQL over the gold views; by default the per-carrier delay report."""
+    """Caller SQL over the gold views; by default the airports and flights of each carrier."""
     star_ = _unchecked_star(spark, tables_dir)
-    return gold_views.gold_sql(spark, star_, text or gold_views.REPORT_SQL["delay_rate_by_carrier"])
+    return gold_views.gold_sql(spark, star_, text or gold_views.CARRIER_REACH)
 
 
 def gold_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_views.gold_report_suite(spark, _unchecked_star(spark, tables_dir))
+    return gold_views.gold_report_suite(_unchecked_star(spark, tables_dir))
 
 
 def cause_trend_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:

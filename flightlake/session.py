@@ -1,4 +1,4 @@
-"""Session-level helpers: where to put intermediate tables and when a side may be broadcast."""
+"""Session-level helpers: where to put intermediate tables and how to keep them."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup or dimension may have and still be broadcast.
-# A few hundred bytes per row keeps the broadcast well under typical executor limits.
-BROADCAST_ROW_LIMIT = 200_000
 
 # Settings this library is planned against; callers apply them to their own session.
 RECOMMENDED_CONF = {
@@ -52,34 +47,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flightlake-{name}-{uuid.uuid4().hex}"
 
 
-# Row bounds already proven in this process, keyed by application, plan and input files.
-_PROVEN: dict[tuple, bool] = {}
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them.
-
-    A result is remembered for the same plan over the same input files in the same
-    application, so a lookup read by many queries is counted once; rewritten files carry
-    new names and are counted again.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _PROVEN[key]
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be at most ``max_rows``.
-
-    ``bound`` is a cheaper DataFrame with at least as many rows as ``df`` (for example a
-    lookup before de-duplication), counted instead of ``df``. Beyond the bound the side
-    is left to a shuffle join, which adaptive execution may still turn into a broadcast
-    from runtime statistics.
-    """
-    return F.broadcast(df) if has_at_most(bound if bound is not None else df, max_rows) else df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 

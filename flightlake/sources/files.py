@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightlake.session import materialize
 from flightlake.schemas import (
     AIRPORT_LOOKUP_SCHEMA,
     CARRIER_DIM_SCHEMA,
@@ -43,6 +44,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one input table with the columns and types it is stored with."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
 def read_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw inputs: arrival statistics, carrier lookup, airport lookup."""
     return (
@@ -93,19 +99,21 @@ def write_delivery_csv(df: DataFrame, path: str) -> None:
 def overwrite_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` to a Parquet folder, replacing whatever the folder held.
 
-    Writes in parallel by default; ``single_file`` funnels the last stage through one task
+    The rows are computed and stored aside first, so a job that fails leaves the folder as
+    it was. Writes in parallel by default; ``single_file`` funnels the last stage through one task
     and is only meant for small tables.
     """
-    out = df.coalesce(1) if single_file else df
+    out = materialize(df.coalesce(1) if single_file else df, "next")
     out.write.mode("overwrite").parquet(path)
 
 
 def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") -> None:
     """Write rows as Parquet with one folder per ``column`` value (NULL in its own folder).
 
-    Rows are clustered by the partition column first, so each task writes few folders.
+    Rows are clustered by the partition column first, so each task writes few folders; a
+    large year is spread over several tasks.
     """
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    materialize(df, "next").hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partitioned(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,11 +37,15 @@ def read_jdbc(
     name = qualified_name(table, layer)
     options = dict(properties or {})
     options["pushDownPredicate"] = str(push_down_predicates).lower()
-    reader = spark.read.format("jdbc").option("url", url).options(**options)
+
+    def connection() -> DataFrameReader:
+        return spark.read.format("jdbc").option("url", url).options(**options)
+
+    reader = connection()
     if not split_column or num_partitions <= 1:
         return reader.option("dbtable", name).load()
     bounds = (
-        reader.option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {name}")
+        connection().option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {name}")
         .load()
         .first()
     )

@@ -1,5 +1,5 @@
 SELECT carrier, year, count(DISTINCT airport) AS airports,
-    count(DISTINCT (airport, month)) FILTER (WHERE month IS NOT NULL) AS airport_months
+    count(DISTINCT (airport, month)) AS airport_months
 FROM facts
 WHERE arr_flights > 0
 GROUP BY carrier, year

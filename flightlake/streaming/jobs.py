@@ -65,14 +65,13 @@ def stream_bronze_append(stream: DataFrame, bronze: str, checkpoint: str) -> Str
 
 
 def stream_dedup_arrivals(
-    stream: DataFrame, out: str, checkpoint: str, state_horizon: str | None = "30 days"
+    stream: DataFrame, out: str, checkpoint: str, state_horizon: str | None = None
 ) -> StreamingQuery:
     """Emit each row unless an identical row (all 23 columns) was emitted before.
 
-    With ``state_horizon`` the de-duplication state is dropped once received_at falls
-    that far behind the latest received_at seen, which bounds the state; a row arriving
-    later than that after newer rows would be dropped as late. ``None`` keeps every
-    distinct row in state.
+    Every distinct row stays in the state. Only where no row can come later than
+    ``state_horizon`` after newer ones may that be given, to forget older rows; a row that
+    does come later is lost.
     """
     source = stream.withWatermark("received_at", state_horizon) if state_horizon else stream
     deduped = source.dropDuplicates(list(RAW_COLUMNS))
@@ -190,7 +189,15 @@ def stream_monthly_delay_rate_watermark(
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.drop("event_time").write.mode("overwrite").parquet(f"{updates}/{BATCH_COLUMN}={batch_id}")
 
-    return _run(rates.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    # With several stateful operators allowed, Spark judges late rows by the watermark of one
+    # batch earlier; this query has a single one.
+    conf, key = stream.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        return _run(rates.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
 
 
 def read_monthly_rates(spark: SparkSession, updates: str) -> DataFrame:

@@ -18,13 +18,12 @@ def silver(spark):
 
 
 def test_derived_fields_on_integer_input(spark):
-    # The two rows of six nullable integers the derived-field rules were first written against.
     df = spark.createDataFrame(
-        [(10, 5, 0, None, 0, 0), (20, None, 10, 5, None, 2)],
+        [(14, 3, None, 1, None, 4), (61, 30, 7, None, 11, 13), (15, None, None, None, None, None)],
         "arr_delay int, carrier_delay int, weather_delay int, nas_delay int, security_delay int, late_aircraft_delay int",
     )
     out = derive.add_derived_fields(df).orderBy("arr_delay").collect()
-    assert [(r.on_time_flag, r.total_delay) for r in out] == [(1, 5), (0, 17)]
+    assert [(r.on_time_flag, r.total_delay) for r in out] == [(1, 8), (0, 0), (0, 61)]
     assert isinstance(out[0].total_delay, int)
 
 

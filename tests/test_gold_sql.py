@@ -1,38 +1,24 @@
-"""SQL over the gold views gives the same reports as the DataFrame operators on a clean star."""
+"""Reports and SQL over the gold star agree with the reports over the raw inputs."""
 
 from __future__ import annotations
 
-from flightlake.operators import reports
-from flightlake.operators.enrich import enriched_rows, fact_rows
+import json
+
+from flightlake import queries
 from flightlake.plans import gold_sql
-from flightlake.plans.layers import build_gold_star, silver_tables
-from tests.fixtures import edge_airports, edge_carriers, edge_raw
 from tests.support import assert_same_rows
 
 
-def test_sql_reports_match_operators(spark):
-    silver = silver_tables(edge_raw(spark), edge_carriers(spark), edge_airports(spark))
-    star = build_gold_star(spark, *silver)
-    facts = fact_rows(enriched_rows(*silver))
-    pairs = {
-        "delayed_flight_percentage": reports.delayed_flight_percentage(facts),
-        "delay_rate_by_carrier": reports.delay_rate_by_carrier(facts),
-        "delay_rate_by_airport": reports.delay_rate_by_airport(facts),
-        "delay_counts_by_cause": reports.delay_counts_by_cause(facts),
-        "delay_minutes_by_cause": reports.delay_minutes_by_cause(facts),
-        "avg_delay_per_delayed_flight": reports.avg_delay_per_delayed_flight(facts),
-        "yearly_delay_trend": reports.yearly_delay_trend(facts),
-        "cancellations_by_carrier_year": reports.cancellations_by_carrier_year(facts),
-    }
-    for name, expected in pairs.items():
-        got = gold_sql.run_report(spark, star, name)
-        assert got.columns == expected.columns, name
-        assert_same_rows(got.collect(), expected.collect(), ordered=True)
-    monthly = gold_sql.run_report(spark, star, "carrier_monthly_delay_rate", carrier="AA")
-    assert_same_rows(monthly.collect(), reports.carrier_monthly_delay_rate(facts, "AA").collect(), ordered=True)
+def test_suite_equals_the_single_reports(spark, small_dir):
+    # These inputs hold codes with two names, which must not count a flight twice.
+    suite = queries.gold_report_suite(spark, small_dir).collect()
+    for report in gold_sql.SUITE:
+        expected = getattr(queries, report.__name__)(spark, small_dir).toJSON().collect()
+        got = [json.loads(r.result) for r in sorted(suite, key=lambda r: r.position) if r.report == report.__name__]
+        assert_same_rows([tuple(sorted(r.items())) for r in got], [tuple(sorted(json.loads(r).items())) for r in expected])
 
 
-def test_suite_delivers_every_report(spark):
-    silver = silver_tables(edge_raw(spark), edge_carriers(spark), edge_airports(spark))
-    suite = gold_sql.gold_report_suite(spark, build_gold_star(spark, *silver))
-    assert {r.report for r in suite.collect()} == set(gold_sql.REPORT_SQL)
+def test_sql_with_parameters(spark, small_dir):
+    reach = queries.gold_sql(spark, small_dir).collect()
+    one = queries.gold_sql(spark, small_dir, "SELECT sum(arr_flights) AS n FROM fact_flight_performance").first()
+    assert sum(r.flights or 0 for r in reach) == one.n

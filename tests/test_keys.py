@@ -16,7 +16,7 @@ def test_distributed_and_single_task_numbering_agree(spark):
     df = spark.range(5000).select((F.col("id") % 97).cast("string").alias("code"), (F.col("id") * 7 % 13).alias("n"))
     df = df.union(spark.createDataFrame([(None, 1)], "code string, n long"))
     small = dense_ids(df, ["code", "n"], "id")
-    wide = dense_ids(df.repartition(11), ["code", "n"], "id", single_task_rows=0, partitions=5)
+    wide = dense_ids(df.repartition(11), ["code", "n"], "id", partitions=5)
     assert _ids(small) == _ids(wide)
     got = _ids(wide)
     assert [r[0] for r in got] == list(range(1, 5002))
@@ -25,8 +25,8 @@ def test_distributed_and_single_task_numbering_agree(spark):
 
 def test_ids_ignore_input_partitioning(spark):
     df = spark.range(3000).select((F.col("id") * 31 % 1000).cast("string").alias("code"))
-    one = dense_ids(df.coalesce(1), ["code"], "id", single_task_rows=0, partitions=3)
-    many = dense_ids(df.repartition(17), ["code"], "id", single_task_rows=0, partitions=8)
+    one = dense_ids(df.coalesce(1), ["code"], "id", partitions=3)
+    many = dense_ids(df.repartition(17), ["code"], "id", partitions=8)
     assert _ids(one) == _ids(many)
 
 

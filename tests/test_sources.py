@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flightlake import queries
 from flightlake.plans.layers import silver_tables
 from flightlake.schemas import SILVER_COLUMNS, STAT_COLUMNS
 from flightlake.sources import catalog, files, jdbc
@@ -98,3 +99,13 @@ def test_jdbc_names_and_append_column_check(spark):
     df = spark.createDataFrame([(1, "x")], "a int, extra string")
     with pytest.raises(ValueError, match="extra"):
         jdbc.append_jdbc(df, "jdbc:none", "t", table_columns=["a", "b"])
+
+
+def test_validation_and_profile_see_the_table_as_stored(spark, small_dir, workdir):
+    raw = files.read_table(spark, small_dir, "arrival_stats").limit(5)
+    odd = raw.drop("nas_delay", "weather_delay").withColumn("arr_delay", F.col("arr_delay").cast("string")).withColumn("extra", F.lit(1))
+    odd.write.parquet(f"{workdir}/arrival_stats.parquet")
+    types = {r.column_name: r.data_type for r in queries.profile_schema(spark, workdir).collect()}
+    assert types["arr_delay"] == "string" and "extra" in types
+    with pytest.raises(ValueError, match="(?s)(weather_delay.*nas_delay|nas_delay.*weather_delay)"):
+        queries.validate_columns(spark, workdir)
