@@ -40,7 +40,7 @@ def dense_ids(
     """Number rows ``start, start+1, ...`` in ascending order of ``order_by`` (UTF-8 byte order).
 
     Names sort ascending with NULLs last (first with ``nulls_first``); a ``Column`` item
-    carries its own sort direction.
+    carries its own sort direction. Without any, rows are numbered in no particular order.
 
     Rows equal in every ``order_by`` column are interchangeable, so include enough columns
     to make the order total where that matters. The range-partitioned rows are written once to the shared folder, so the per-partition
@@ -50,10 +50,8 @@ def dense_ids(
     spark = df.sparkSession
     order = _order(order_by, nulls_first)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = materialize(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id()),
-        "numbered",
-    )
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order) if order else df
+    tagged = materialize(placed.withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_pos"), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, not by the data.

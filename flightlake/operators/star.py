@@ -52,13 +52,15 @@ def build_fact(
     dim_carrier: DataFrame,
     dim_airport: DataFrame,
     own_member: bool = False,
+    repeatable: bool = True,
 ) -> DataFrame:
     """Keyed fact: enriched rows with both codes, joined by code to every member holding it.
 
     A code held by two members doubles its rows; a clean star has one member per code.
     With ``own_member`` the name must agree too, so that each row meets its own member only.
-    ``flight_id`` is dense from 1 in the order of the stored columns, so identical rows
-    are the only ones whose ids can swap between runs.
+    ``flight_id`` is dense from 1. If ``repeatable`` it follows the order of the stored
+    columns, so identical rows are the only ones whose ids can swap between runs; without
+    it the rows are numbered where they lie, which saves sorting them.
     """
     carriers = dim_carrier.select("carrier_id", F.col("carrier").alias("_dim_carrier"), F.col("carrier_name").alias("_c"))
     airports = dim_airport.select("airport_id", F.col("airport").alias("_dim_airport"), F.col("airport_name").alias("_a"))
@@ -69,5 +71,5 @@ def build_fact(
     rows = fact_rows(enriched)
     joined = rows.join(carriers, same_carrier).join(airports, same_airport)
     payload = [c for c in FACT_COLUMNS if c != "flight_id"]
-    keyed = dense_ids(joined.select(*payload), payload, "flight_id")
+    keyed = dense_ids(joined.select(*payload), payload if repeatable else [], "flight_id")
     return keyed.select(*FACT_COLUMNS)

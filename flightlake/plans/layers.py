@@ -4,11 +4,13 @@ Layout under a base folder::
 
     bronze/raw_dataset, bronze/carrier_lookup, bronze/airport_lookup
     silver/cleaned_dataset, silver/cleaned_carrier_lookup, silver/cleaned_airport_lookup
-    gold/dim_carrier, gold/dim_airport, gold/fact_flight_performance (partitioned by year)
+    gold/dim_carrier, gold/dim_airport, gold/fact_flight_performance (partitioned by year),
+    gold/ambiguous_codes
 
-Every write replaces the table, so a re-run leaves one copy. The gold build keeps the
-ids of stored dimension members and only numbers new ones, so re-running over the same
-silver gives the same tables.
+Every job replaces its tables together once all are complete, so a re-run leaves one copy
+and a job that stops leaves the earlier tables. ``read_layer`` reads a table. The gold
+build keeps the ids of stored dimension members and only numbers new ones, so re-running
+over the same silver gives the same tables.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators.checks import check_foreign_keys, check_unique_keys
+from flightlake.operators.checks import check_foreign_keys, check_unique_keys, duplicate_codes
 from flightlake.operators.clean import clean_statistics, normalize_all_strings
+from flightlake.operators.derive import add_derived_fields
 from flightlake.operators.enrich import enriched_rows, fact_rows
 from flightlake.operators.keys import extend_dimension
 from flightlake.operators.profile import validate_columns
@@ -32,11 +35,12 @@ from flightlake.operators.star import (
 )
 from flightlake.schemas import FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from flightlake.session import materialize, shared_dir
-from flightlake.sources.files import overwrite_parquet, read_partitioned, write_partitioned_by_year
+from flightlake.sources.versions import is_stored, read_version, replace_tables
 
 BRONZE_TABLES = ("raw_dataset", "carrier_lookup", "airport_lookup")
 SILVER_TABLES = ("cleaned_dataset", "cleaned_carrier_lookup", "cleaned_airport_lookup")
 GOLD_TABLES = ("dim_carrier", "dim_airport", "fact_flight_performance")
+MEMBER_COLUMNS = ("carrier", "carrier_name", "airport", "airport_name")
 
 
 class StageError(RuntimeError):
@@ -67,12 +71,9 @@ class Layout:
         return f"{self.base.rstrip('/')}/{layer}/{table}"
 
 
-def _exists(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
-    """True when ``path`` holds a completely written table (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def read_layer(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
+    """A stored layer table, in its last complete version."""
+    return read_version(spark, layout.path(layer, table))
 
 
 # ---------------------------------------------------------------- silver (in memory)
@@ -105,10 +106,9 @@ def bronze_ingest(
     statistics read back.
     """
     validate_columns(raw)
-    overwrite_parquet(raw, layout.path("bronze", "raw_dataset"))
-    overwrite_parquet(carriers, layout.path("bronze", "carrier_lookup"))
-    overwrite_parquet(airports, layout.path("bronze", "airport_lookup"))
-    return spark.read.parquet(layout.path("bronze", "raw_dataset")).select(*raw.columns)
+    inputs = zip(BRONZE_TABLES, (raw, carriers, airports), strict=True)
+    replace_tables(spark, {layout.path("bronze", name): df for name, df in inputs})
+    return read_layer(spark, layout, "bronze", "raw_dataset").select(*raw.columns)
 
 
 # ---------------------------------------------------------------- silver
@@ -116,14 +116,23 @@ def bronze_ingest(
 
 def silver_clean(spark: SparkSession, layout: Layout) -> DataFrame:
     """Clean the bronze tables into the three silver tables; returns silver statistics read back."""
-    raw = spark.read.parquet(layout.path("bronze", "raw_dataset"))
-    carriers = spark.read.parquet(layout.path("bronze", "carrier_lookup"))
-    airports = spark.read.parquet(layout.path("bronze", "airport_lookup"))
-    silver, s_carriers, s_airports = silver_tables(raw, carriers, airports)
-    overwrite_parquet(silver, layout.path("silver", "cleaned_dataset"))
-    overwrite_parquet(s_carriers, layout.path("silver", "cleaned_carrier_lookup"))
-    overwrite_parquet(s_airports, layout.path("silver", "cleaned_airport_lookup"))
-    return spark.read.parquet(layout.path("silver", "cleaned_dataset")).select(*SILVER_COLUMNS)
+    cleaned = silver_tables(*(read_layer(spark, layout, "bronze", name) for name in BRONZE_TABLES))
+    replace_tables(spark, {layout.path("silver", name): df for name, df in zip(SILVER_TABLES, cleaned, strict=True)})
+    return read_layer(spark, layout, "silver", "cleaned_dataset").select(*SILVER_COLUMNS)
+
+
+def withdraw_delivery(spark: SparkSession, layout: Layout, source_file: str) -> DataFrame:
+    """Take one delivery out of bronze and clean silver anew, as if it had never arrived.
+
+    A row that another delivery brought too stays, and so do the other versions of a record
+    that this one corrected. Withdrawing it again changes nothing. Returns silver read back.
+    """
+    raw = read_layer(spark, layout, "bronze", "raw_dataset")
+    kept = raw.filter(~F.col("source_file").eqNullSafe(source_file))
+    replace_tables(spark, {layout.path("bronze", "raw_dataset"): kept})
+    silver = clean_statistics(read_layer(spark, layout, "bronze", "raw_dataset"))
+    replace_tables(spark, {layout.path("silver", "cleaned_dataset"): silver})
+    return read_layer(spark, layout, "silver", "cleaned_dataset").select(*SILVER_COLUMNS)
 
 
 # ---------------------------------------------------------------- gold
@@ -131,22 +140,23 @@ def silver_clean(spark: SparkSession, layout: Layout) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldStar:
+    """The dimensions, the fact, and codes that several lookup rows or names share."""
+
     dim_carrier: DataFrame
     dim_airport: DataFrame
     fact: DataFrame
+    ambiguous_codes: DataFrame | None = None
 
 
 def _keyed_dimension(
     spark: SparkSession, members: DataFrame, stored_path: str | None, code: str, name: str, id_col: str, key_fn
 ) -> DataFrame:
-    """Keep the ids of stored members, number new ones after them; stored once in the shared folder."""
-    if stored_path is not None and _exists(spark, stored_path):
-        stored = spark.read.parquet(stored_path).select(id_col, code, name)
-        keyed = extend_dimension(stored, members, code, name, id_col, match_on=(code, name))
-    else:
-        keyed = key_fn(members)
-    # Materialised so the stored folder can be replaced while this result is still in use.
-    return materialize(keyed, id_col)
+    """One member for each code, under the smallest of its names; stored members keep their id and name."""
+    one_each = members.groupBy(code).agg(F.min(name).alias(name))
+    if stored_path is None or not is_stored(spark, stored_path):
+        return key_fn(one_each)
+    stored = read_version(spark, stored_path).select(id_col, code, name)
+    return materialize(extend_dimension(stored, one_each, code, name, id_col, match_on=(code,)), id_col)
 
 
 def build_gold_star(
@@ -155,65 +165,78 @@ def build_gold_star(
     silver_carriers: DataFrame,
     silver_airports: DataFrame,
     layout: Layout | None = None,
-    enforce_unique: bool = True,
 ) -> GoldStar:
-    """Derive, enrich, key and check the star without writing it.
+    """Derive, key and check the star without writing it.
 
-    With ``enforce_unique`` a code held by two distinct rows of a dimension, or of a
-    lookup restricted to silver's codes, raises ``IntegrityError``. Without it, each row is
-    keyed to the member of its own code and name.
+    Each dimension has one member per code, and the fact one row per silver row with both
+    codes, however many names a code has; such codes are reported in ``ambiguous_codes``. A
+    dimension that repeats a code, as a damaged stored one may, raises ``IntegrityError``.
     """
     shared_dir(spark)
     enriched = enriched_rows(silver, silver_carriers, silver_airports)
-    members_c = build_dim_carrier(enriched)
-    members_a = build_dim_airport(enriched)
-    if enforce_unique:
-        found = materialize(
-            check_unique_keys(silver, silver_carriers, silver_airports, members_c, members_a), "violations"
-        )
-        if total := found.count():
-            raise IntegrityError([tuple(r) for r in found.orderBy("source", "code").limit(20).collect()], total)
+    members = materialize(enriched.select(*MEMBER_COLUMNS).distinct(), "members")
+    ambiguous = check_unique_keys(
+        members, silver_carriers, silver_airports, build_dim_carrier(members), build_dim_airport(members)
+    )
     stored_c = layout.path("gold", "dim_carrier") if layout else None
     stored_a = layout.path("gold", "dim_airport") if layout else None
-    dim_c = _keyed_dimension(spark, members_c, stored_c, "carrier", "carrier_name", "carrier_id", key_dim_carrier)
-    dim_a = _keyed_dimension(spark, members_a, stored_a, "airport", "airport_name", "airport_id", key_dim_airport)
-    fact = build_fact(enriched, dim_c, dim_a, own_member=not enforce_unique)
-    return GoldStar(dim_c, dim_a, fact)
+    dim_c = _keyed_dimension(spark, members, stored_c, "carrier", "carrier_name", "carrier_id", key_dim_carrier)
+    dim_a = _keyed_dimension(spark, members, stored_a, "airport", "airport_name", "airport_id", key_dim_airport)
+    repeated = materialize(
+        duplicate_codes(dim_c, "carrier", "dim_carrier").unionByName(duplicate_codes(dim_a, "airport", "dim_airport")),
+        "violations",
+    )
+    if total := repeated.count():
+        raise IntegrityError([tuple(r) for r in repeated.orderBy("source", "code").limit(20).collect()], total)
+    return GoldStar(dim_c, dim_a, build_fact(add_derived_fields(silver), dim_c, dim_a), ambiguous)
 
 
-def gold_star_build(spark: SparkSession, layout: Layout, enforce_unique: bool = True) -> DataFrame:
-    """Build the gold star from the silver tables, check it, then write the three gold tables.
+def build_named_star(
+    spark: SparkSession, silver: DataFrame, silver_carriers: DataFrame, silver_airports: DataFrame
+) -> GoldStar:
+    """A star with a member for each code and name, and a fact row for each enriched row under its own member.
+
+    Reports over it name and count rows as the reports over the raw inputs do.
+    """
+    enriched = materialize(enriched_rows(silver, silver_carriers, silver_airports), "enriched")
+    dim_c, dim_a = key_dim_carrier(build_dim_carrier(enriched)), key_dim_airport(build_dim_airport(enriched))
+    return GoldStar(dim_c, dim_a, build_fact(enriched, dim_c, dim_a, own_member=True, repeatable=False))
+
+
+def gold_star_build(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Build the gold star from the silver tables, check it, then replace the gold tables together.
 
     Nothing is written when a check fails. The fact is replaced on every run, never
     appended; stored dimension members keep their ids. Returns the fact read back.
     """
-    silver = spark.read.parquet(layout.path("silver", "cleaned_dataset")).select(*SILVER_COLUMNS)
-    s_carriers = spark.read.parquet(layout.path("silver", "cleaned_carrier_lookup"))
-    s_airports = spark.read.parquet(layout.path("silver", "cleaned_airport_lookup"))
-    star = build_gold_star(spark, silver, s_carriers, s_airports, layout, enforce_unique)
+    silver, s_carriers, s_airports = (read_layer(spark, layout, "silver", name) for name in SILVER_TABLES)
+    star = build_gold_star(spark, silver.select(*SILVER_COLUMNS), s_carriers, s_airports, layout)
     orphans = check_foreign_keys(star.fact, star.dim_carrier, star.dim_airport).limit(1).collect()
     if orphans:
         raise StageError("gold", f"fact id without its dimension row: {orphans[0]}")
-    overwrite_parquet(star.dim_carrier, layout.path("gold", "dim_carrier"))
-    overwrite_parquet(star.dim_airport, layout.path("gold", "dim_airport"))
     fact_path = layout.path("gold", "fact_flight_performance")
-    write_partitioned_by_year(star.fact, fact_path)
+    tables = {
+        layout.path("gold", "dim_carrier"): star.dim_carrier,
+        layout.path("gold", "dim_airport"): star.dim_airport,
+        layout.path("gold", "ambiguous_codes"): star.ambiguous_codes,
+        fact_path: star.fact,
+    }
+    replace_tables(spark, tables, partition_by={fact_path: "year"})
     return read_gold_fact(spark, layout)
 
 
 def read_gold_fact(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored gold fact with its declared column order and types."""
-    fact = read_partitioned(spark, layout.path("gold", "fact_flight_performance"), list(FACT_COLUMNS))
+    fact = read_layer(spark, layout, "gold", "fact_flight_performance").select(*FACT_COLUMNS)
     return fact.withColumn("year", F.col("year").cast("int"))
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> GoldStar:
-    """The three stored gold tables."""
-    return GoldStar(
-        spark.read.parquet(layout.path("gold", "dim_carrier")),
-        spark.read.parquet(layout.path("gold", "dim_airport")),
-        read_gold_fact(spark, layout),
+    """The stored gold tables."""
+    dim_c, dim_a, ambiguous = (
+        read_layer(spark, layout, "gold", name) for name in ("dim_carrier", "dim_airport", "ambiguous_codes")
     )
+    return GoldStar(dim_c, dim_a, read_gold_fact(spark, layout), ambiguous)
 
 
 # ---------------------------------------------------------------- whole run
@@ -255,6 +278,7 @@ def quarantine_bad_rows(spark: SparkSession, raw: DataFrame, layout: Layout) ->
     from flightlake.operators.revisions import split_by_silver_rules
 
     silver, dropped = split_by_silver_rules(raw)
-    overwrite_parquet(silver, layout.path("silver", "cleaned_dataset"))
-    overwrite_parquet(dropped, layout.path("silver", "quarantine"))
-    return spark.read.parquet(layout.path("silver", "quarantine"))
+    replace_tables(
+        spark, {layout.path("silver", "cleaned_dataset"): silver, layout.path("silver", "quarantine"): dropped}
+    )
+    return read_layer(spark, layout, "silver", "quarantine")

@@ -187,13 +187,15 @@ def keyed_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, dim_c, dim_a = keyed_dimensions(spark, tables_dir)
-    return star.surrogate_key_table(dim_c, dim_a)
+    members = materialize(_enriched(spark, tables_dir).select(*layers.MEMBER_COLUMNS).distinct(), "members")
+    return star.surrogate_key_table(
+        star.key_dim_carrier(star.build_dim_carrier(members)), star.key_dim_airport(star.build_dim_airport(members))
+    )
 
 
 def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched, dim_c, dim_a = keyed_dimensions(spark, tables_dir)
-    return star.build_fact(enriched, dim_c, dim_a)
+    return star.build_fact(enriched, dim_c, dim_a, repeatable=False)
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,20 +412,18 @@ def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.monthly_incremental_carrier_dimension(*read_inputs(spark, tables_dir))
 
 
-def _unchecked_star(spark: SparkSession, tables_dir: str) -> layers.GoldStar:
-    """The gold star built without enforcing unique codes, as the input carries codes with two names."""
-    silver, carriers, airports = _silver(spark, tables_dir)
-    return layers.build_gold_star(spark, silver, carriers, airports, enforce_unique=False)
+def _named_star(spark: SparkSession, tables_dir: str) -> layers.GoldStar:
+    return layers.build_named_star(spark, *_silver(spark, tables_dir))
 
 
 def gold_sql(spark: SparkSession, tables_dir: str, text: str | None = None) -> DataFrame:
     """Caller SQL over the gold views; by default the airports and flights of each carrier."""
-    star_ = _unchecked_star(spark, tables_dir)
+    star_ = _named_star(spark, tables_dir)
     return gold_views.gold_sql(spark, star_, text or gold_views.CARRIER_REACH)
 
 
 def gold_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_views.gold_report_suite(_unchecked_star(spark, tables_dir))
+    return gold_views.gold_report_suite(_named_star(spark, tables_dir))
 
 
 def cause_trend_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
