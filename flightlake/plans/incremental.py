@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators.clean import clean_statistics, filter_corrupt_rows, normalize_all_strings
+from flightlake.operators.clean import (
+    cast_and_drop_missing,
+    derive_month_date,
+    filter_corrupt_rows,
+    normalize_all_strings,
+    normalize_categoricals,
+)
+from flightlake.operators.derive import add_derived_fields
 from flightlake.operators.enrich import enriched_rows, fact_rows
 from flightlake.operators.keys import dense_ids, extend_dimension
 from flightlake.schemas import STAT_COLUMNS
@@ -41,31 +48,8 @@ def delivery_order(raw: DataFrame) -> DataFrame:
     )
 
 
-def carrier_members_by_first_step(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each non-NULL (carrier, carrier_name) member of the enriched rows with the first step it appears in.
-
-    Loading deliveries one by one only ever adds a member in the first delivery holding
-    a row that survives cleaning and produces it; later copies add nothing. So the
-    step-by-step result follows from one pass: the minimum step per member.
-    """
-    steps = delivery_order(raw)
-    with_step = raw.join(steps.select("source_file", "step"), "source_file")
-    rows = clean_statistics_keeping(with_step, "step")
-    enriched = enriched_rows(rows, normalize_all_strings(carriers), normalize_all_strings(airports))
-    return (
-        enriched.filter(F.col("carrier").isNotNull())
-        .groupBy("carrier", "carrier_name")
-        .agg(F.min("step").alias("first_step"))
-    )
-
-
 def clean_statistics_keeping(raw: DataFrame, extra: str) -> DataFrame:
-    """Silver rules applied row by row (no repeat removal), keeping column ``extra``.
-
-    Repeats only matter for counts, not for which members appear.
-    """
-    from flightlake.operators.clean import cast_and_drop_missing, derive_month_date, normalize_categoricals
-
+    """Silver rules applied to rows without repeats, keeping column ``extra``."""
     return (
         raw.select(*STAT_COLUMNS, extra)
         .transform(cast_and_drop_missing)
@@ -75,20 +59,12 @@ def clean_statistics_keeping(raw: DataFrame, extra: str) -> DataFrame:
     )
 
 
-def monthly_incremental_carrier_dimension(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Final carrier dimension after loading every delivery in received order.
-
-    Members of one step are numbered in ascending byte order of carrier, then
-    carrier_name with NULL first, after all members of earlier steps.
-    """
-    members = carrier_members_by_first_step(raw, carriers, airports)
-    order = [F.col("first_step").asc(), F.col("carrier").asc(), F.col("carrier_name").asc_nulls_first()]
-    return dense_ids(members, order, "carrier_id").select("carrier_id", "carrier", "carrier_name")
-
-
 @dataclass(frozen=True)
 class IncrementalStore:
-    """Folders of the incrementally loaded gold tables and of the raw rows loaded so far."""
+    """Folders of the incrementally loaded gold tables and of the raw rows loaded so far.
+
+    The fact has one folder for each delivery that brought rows.
+    """
 
     base: str
 
@@ -105,6 +81,43 @@ class IncrementalStore:
         return f"{self.base}/loaded_rows"
 
 
+# Members of one delivery are numbered by code, NULL last, then name, NULL first.
+MEMBER_ORDER = (F.col("carrier").asc_nulls_last(), F.col("carrier_name").asc_nulls_first())
+
+
+def _append_facts(silver: DataFrame, store: IncrementalStore) -> None:
+    """Add the fact rows of ``silver`` to the folders of their ``delivery``."""
+    facts = fact_rows(add_derived_fields(silver)).hint("rebalance", "delivery")
+    facts.write.mode("append").partitionBy("delivery").parquet(store.fact)
+
+
+def carrier_dimension(spark: SparkSession, store: IncrementalStore) -> DataFrame:
+    """The stored carrier members that have a code."""
+    return spark.read.parquet(store.dim_carrier).filter(F.col("carrier").isNotNull())
+
+
+def load_history(
+    spark: SparkSession, raw: DataFrame, carriers: DataFrame, airports: DataFrame, store: IncrementalStore
+) -> DataFrame:
+    """Load all deliveries of ``raw`` into an empty store in one pass; returns the carrier dimension.
+
+    The tables are those that loading one delivery after the other gives: a row belongs to the
+    first delivery that brought it, and a member is numbered in the first delivery that has it.
+    ``load_delivery`` continues from there.
+    """
+    steps = delivery_order(raw).select("source_file", "step")
+    first = F.min(F.struct("step", F.col("source_file").alias("delivery"))).alias("first")
+    rows = materialize(raw.join(steps, "source_file").groupBy(*STAT_COLUMNS).agg(first), "delivery-rows")
+    silver = clean_statistics_keeping(rows, "first")
+    enriched = enriched_rows(silver, normalize_all_strings(carriers), normalize_all_strings(airports))
+    members = enriched.groupBy("carrier", "carrier_name").agg(F.min("first.step").alias("step"))
+    dim = dense_ids(members, [F.col("step").asc(), *MEMBER_ORDER], "carrier_id")
+    dim.select("carrier_id", "carrier", "carrier_name").write.parquet(store.dim_carrier)
+    _append_facts(silver.withColumn("delivery", F.col("first.delivery")).drop("first"), store)
+    rows.select(*STAT_COLUMNS).write.parquet(store.loaded)
+    return carrier_dimension(spark, store)
+
+
 def load_delivery(
     spark: SparkSession,
     delivery: DataFrame,
@@ -113,14 +126,14 @@ def load_delivery(
     store: IncrementalStore,
     first: bool = False,
 ) -> None:
-    """Load one delivery: skip rows already loaded, append new carrier members and fact rows.
+    """Load the rows of one file: skip those already loaded, append new carrier members and fact rows.
 
     A row is skipped when it equals an already loaded row in the 21 statistic columns.
     New members are numbered after the stored maximum, in ascending byte order of
-    carrier, then carrier_name with NULL first. Every write appends, so stored ids and
+    carrier with NULL last, then carrier_name with NULL first. Every write appends, so stored ids and
     fact rows are never rewritten.
     """
-    stats = delivery.select(*STAT_COLUMNS).dropDuplicates()
+    stats = delivery.groupBy(*STAT_COLUMNS).agg(F.min("source_file").alias("delivery"))
     if not first:
         loaded = spark.read.parquet(store.loaded)
         cond = None
@@ -129,10 +142,10 @@ def load_delivery(
             cond = e if cond is None else cond & e
         stats = stats.join(loaded.select(*[F.col(c).alias(f"_l_{c}") for c in STAT_COLUMNS]), cond, "left_anti")
     stats = materialize(stats, "delivery-rows")
-    silver = clean_statistics(stats)
+    silver = clean_statistics_keeping(stats, "delivery")
     enriched = enriched_rows(silver, normalize_all_strings(carriers), normalize_all_strings(airports))
-    members = enriched.filter(F.col("carrier").isNotNull()).select("carrier", "carrier_name").distinct()
-    order = [F.col("carrier").asc(), F.col("carrier_name").asc_nulls_first()]
+    members = enriched.select("carrier", "carrier_name").distinct()
+    order = list(MEMBER_ORDER)
     if first:
         dim = dense_ids(members, order, "carrier_id").select("carrier_id", "carrier", "carrier_name")
         new_members = dim
@@ -144,8 +157,8 @@ def load_delivery(
         dim = materialize(dim, "carrier-dimension")
         new_members = dim.join(stored.select("carrier_id"), "carrier_id", "left_anti")
     new_members.write.mode("append").parquet(store.dim_carrier)
-    fact_rows(enriched).write.mode("append").parquet(store.fact)
-    stats.write.mode("append").parquet(store.loaded)
+    _append_facts(silver, store)
+    stats.select(*STAT_COLUMNS).write.mode("append").parquet(store.loaded)
 
 
 def load_deliveries(
@@ -153,10 +166,9 @@ def load_deliveries(
 ) -> DataFrame:
     """Load every delivery of ``raw`` one at a time in received order; returns the carrier dimension.
 
-    Meant for a handful of new deliveries per run; the full history in one go is
-    ``monthly_incremental_carrier_dimension``.
+    Meant for a handful of new deliveries per run; ``load_history`` loads many at once.
     """
     steps = [r["source_file"] for r in delivery_order(raw).orderBy("step").collect()]
     for i, name in enumerate(steps):
         load_delivery(spark, raw.filter(F.col("source_file") == name), carriers, airports, store, first=i == 0)
-    return spark.read.parquet(store.dim_carrier)
+    return carrier_dimension(spark, store)

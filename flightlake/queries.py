@@ -14,6 +14,7 @@ from flightlake.operators import (
     checks,
     clean,
     derive,
+    effects,
     enrich,
     graph,
     history,
@@ -22,6 +23,7 @@ from flightlake.operators import (
     reports,
     revisions,
     star,
+    summaries,
 )
 from pyspark.sql import functions as F
 
@@ -409,7 +411,8 @@ def incremental_carrier_dimension(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental.monthly_incremental_carrier_dimension(*read_inputs(spark, tables_dir))
+    store = incremental.IncrementalStore(scratch_path(spark, "incremental"))
+    return incremental.load_history(spark, *read_inputs(spark, tables_dir), store)
 
 
 def _named_star(spark: SparkSession, tables_dir: str) -> layers.GoldStar:
@@ -432,3 +435,26 @@ def cause_trend_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 def delay_rate_by_carrier_airport_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.delay_rate_by_carrier_airport_month(report_facts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- carrier and airport effects, earlier reports
+
+
+def _clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.clean_statistics(_raw(spark, tables_dir))
+
+
+def carrier_delay_percentile_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return effects.carrier_delay_percentile_by_airport(_clean_rows(spark, tables_dir))
+
+
+def carrier_airport_excess_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return effects.carrier_airport_excess_delay(_clean_rows(spark, tables_dir))
+
+
+def delay_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return effects.delay_change_decomposition(_clean_rows(spark, tables_dir))
+
+
+def carrier_report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.carrier_report_as_of(_raw(spark, tables_dir))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.plans.layers import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES
 from flightlake.schemas import (
@@ -39,22 +41,36 @@ TABLE_DDL = {
 }
 
 
-def create_layer_tables(spark: SparkSession, base: str) -> None:
+def create_layer_tables(spark: SparkSession, base: str, prefix: str = "") -> None:
     """Create the three layer databases and their nine empty typed Parquet tables, if absent.
 
-    Every database and table lives under ``base``; nothing existing is replaced.
+    Every database and table lives under ``base``; nothing existing is replaced. ``prefix``
+    goes before the database names, to keep several sets of layers apart.
     """
     for layer, tables in LAYERS.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{base}/{layer}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{base}/{layer}'")
         for table in tables:
-            partition = " PARTITIONED BY (year)" if table == "fact_flight_performance" else ""
-            columns = TABLE_DDL[(layer, table)]
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({columns}) USING parquet{partition} "
+                f"CREATE TABLE IF NOT EXISTS {prefix}{layer}.{table} ({TABLE_DDL[(layer, table)]}) USING parquet "
                 f"LOCATION '{base}/{layer}/{table}'"
             )
 
 
+def describe_layer_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """One row for each column of each layer table, with the number of rows the table holds."""
+    parts = []
+    for layer, tables in LAYERS.items():
+        for name in tables:
+            table = spark.table(f"{prefix}{layer}.{name}")
+            columns = F.array(*(
+                F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+                for i, f in enumerate(table.schema.fields, 1)
+            ))
+            counted = table.agg(F.count(F.lit(1)).alias("table_rows"))
+            parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(columns), "table_rows"))
+    return reduce(DataFrame.unionByName, parts).select("layer", "table_name", "position", "column_name", "data_type", "table_rows")
+
+
 def catalog_table_sink(spark: SparkSession, layer: str, table: str, base: str) -> Callable[[DataFrame], None]:
     """A writer that replaces ``<layer>.<table>`` in the catalog, stored under ``base``."""
 
