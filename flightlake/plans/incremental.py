@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.clean import (
@@ -81,8 +81,9 @@ class IncrementalStore:
         return f"{self.base}/loaded_rows"
 
 
-# Members of one delivery are numbered by code, NULL last, then name, NULL first.
-MEMBER_ORDER = (F.col("carrier").asc_nulls_last(), F.col("carrier_name").asc_nulls_first())
+def _member_order() -> list[Column]:
+    """Members of one delivery are numbered by code, NULL last, then name, NULL first."""
+    return [F.col("carrier").asc_nulls_last(), F.col("carrier_name").asc_nulls_first()]
 
 
 def _append_facts(silver: DataFrame, store: IncrementalStore) -> None:
@@ -107,11 +108,12 @@ def load_history(
     """
     steps = delivery_order(raw).select("source_file", "step")
     first = F.min(F.struct("step", F.col("source_file").alias("delivery"))).alias("first")
-    rows = materialize(raw.join(steps, "source_file").groupBy(*STAT_COLUMNS).agg(first), "delivery-rows")
+    arrived = raw.select(*STAT_COLUMNS, "source_file").join(steps, "source_file")
+    rows = materialize(arrived.groupBy(*STAT_COLUMNS).agg(first), "delivery-rows")
     silver = clean_statistics_keeping(rows, "first")
     enriched = enriched_rows(silver, normalize_all_strings(carriers), normalize_all_strings(airports))
     members = enriched.groupBy("carrier", "carrier_name").agg(F.min("first.step").alias("step"))
-    dim = dense_ids(members, [F.col("step").asc(), *MEMBER_ORDER], "carrier_id")
+    dim = dense_ids(members, [F.col("step").asc(), *_member_order()], "carrier_id")
     dim.select("carrier_id", "carrier", "carrier_name").write.parquet(store.dim_carrier)
     _append_facts(silver.withColumn("delivery", F.col("first.delivery")).drop("first"), store)
     rows.select(*STAT_COLUMNS).write.parquet(store.loaded)
@@ -145,7 +147,7 @@ def load_delivery(
     silver = clean_statistics_keeping(stats, "delivery")
     enriched = enriched_rows(silver, normalize_all_strings(carriers), normalize_all_strings(airports))
     members = enriched.select("carrier", "carrier_name").distinct()
-    order = list(MEMBER_ORDER)
+    order = _member_order()
     if first:
         dim = dense_ids(members, order, "carrier_id").select("carrier_id", "carrier", "carrier_name")
         new_members = dim
