@@ -97,22 +97,20 @@ def classify_lateness(df: DataFrame, allowed_days: int = 120) -> DataFrame:
     )
 
 
-def stream_late_row_quarantine(
-    stream: DataFrame, main: str, late: str, checkpoint: str, allowed_days: int = 120
-) -> StreamingQuery:
-    """Send on-time rows to ``main`` and late or undated rows (with status, lateness_days) to ``late``."""
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        judged = classify_lateness(batch, allowed_days).persist()
-        judged.filter(F.col("status") == "on_time").select(*RAW_COLUMNS).write.mode("overwrite").parquet(
-            f"{main}/{BATCH_COLUMN}={batch_id}"
-        )
-        judged.filter(F.col("status") != "on_time").write.mode("overwrite").parquet(
-            f"{late}/{BATCH_COLUMN}={batch_id}"
-        )
-        judged.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(route), checkpoint)
+def stream_late_row_quarantine(stream: DataFrame, out: str, checkpoint: str, allowed_days: int = 120) -> StreamingQuery:
+    """Send on-time rows to the ``main`` table in ``out``, late or undated ones to its ``late`` table.
+
+    One write a batch serves both tables; ``read_routed`` reads them.
+    """
+    table = F.when(F.col("status") == "on_time", "main").otherwise("late")
+    routed = classify_lateness(stream, allowed_days).withColumn("table", table)
+    return _run(routed.writeStream.format("parquet").partitionBy("table").option("path", out).outputMode("append"), checkpoint)
+
+
+def read_routed(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of ``main`` as delivered, or those of ``late`` with their status and lateness_days."""
+    rows = spark.read.parquet(out).where(F.col("table") == table)
+    return rows.select(*RAW_COLUMNS, *(["status", "lateness_days"] if table == "late" else []))
 
 
 # ---------------------------------------------------------------- latest version upsert
