@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,12 +30,19 @@ BLOCKS = frozenset(
 )
 SPACES = frozenset("br td th img wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE = frozenset("nav aside footer form menu dialog".split())
+FURNITURE = frozenset("nav aside footer menu dialog".split())
 MAIN = frozenset("article main".split())
-FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|"
-    r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget|complementary|contentinfo|dialog)(?![a-z])"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words that name furniture: tools have no long text of their own, the others may. A name counts if all its words
+# are such words or say nothing about the content, so "search-box" does but "search-and-replace" doesn't.
+TOOL_WORDS = re.compile(r"breadcrumbs?|captcha|login|menu|nav[a-z]*|pagination|search|share|sharing|social|toolbar")
+TEXT_WORDS = re.compile(
+    r"ads?|advert[a-z]*|banner|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|masthead|modal|newsletter|"
+    r"notice|popup|promo(?:s|tions?|ted)?|related|replies|sidebar|sponsor[a-z]*|subscribe|widgets?"
+)
+PLAIN_WORDS = re.compile(
+    r"[0-9x]*|area|articles|bar|block|body|bottom|box|buttons?|container|form|global|icons|inner|items?|left|links|list|main|outer|"
+    r"overlay|page|panel|posts|primary|right|secondary|section|site|slot|stories|top|unit|wrap|wrapper"
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -48,19 +57,43 @@ class Block:
     furniture: bool  # inside a menu, sidebar, notice, form or the like
 
 
+@dataclass
+class Wrapper:
+    """An element that looks like furniture by its name, or a form; its text may say otherwise."""
+
+    kind: str  # tool, text or form
+    first: int  # its blocks
+    end: int
+    titled: bool  # holds a heading of the first level
+
+
+def _named(attributes: str) -> str | None:
+    """``text`` or ``tool`` if a class, id or role names furniture of that kind."""
+    kinds = set()
+    for name in {name for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").lower().split()}:
+        words = [w for w in re.split(r"[-_:]+", name) if not PLAIN_WORDS.fullmatch(w)]
+        if words and all(TOOL_WORDS.fullmatch(w) or TEXT_WORDS.fullmatch(w) for w in words):
+            kinds.add("tool" if all(TOOL_WORDS.fullmatch(w) for w in words) else "text")
+    return max(kinds, default=None)
+
+
 def _kind(name: str, attributes: str, inside: bool) -> str | None:
-    """``main`` or ``furniture`` if an element's name, class, id or role says so; ``inside``: within a main element."""
-    named = " ".join(m[1].lower() for m in NAMES.finditer(attributes)) if "=" in attributes else ""
+    """``main``, ``furniture`` or the kind of a wrapper if an element looks like one; ``inside``: within a main element."""
     if name in FURNITURE or (name == "header" and not inside):
         return "furniture"
-    if name not in ("html", "body") and FURNITURE_NAMES.search(named):
-        return "furniture"
-    return "main" if name in MAIN or '"main"' in named else None
+    if name in MAIN:
+        return "main"
+    named = "=" in attributes and name not in HEADINGS and name not in ("html", "body")
+    if named and any(m[1].lower() == '"main"' for m in NAMES.finditer(attributes)):
+        return "main"
+    return "form" if name == "form" else _named(attributes) if named else None
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's blocks of text in order, character references decoded and white space made single."""
+def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
+    """The page's blocks of text in order, character references decoded and white space made single, and its wrappers."""
     blocks: list[Block] = []
+    wrappers: list[Wrapper] = []
+    titles: list[int] = []  # the blocks that headings of the first level begin
     parts: list[str] = []
     linked: list[str] = []
     # Open elements that matter: name, depth of nested elements of that name, first block, kind.
@@ -80,6 +113,11 @@ def blocks_of(html: str) -> list[Block]:
         if in_link:
             linked.append(text)
 
+    def wrap(kind: str, first: int, stop: int) -> None:
+        if first < stop:
+            title = bisect_left(titles, first)
+            wrappers.append(Wrapper(kind, first, stop, title < len(titles) and titles[title] < stop))
+
     while at < end:
         tag = MARKUP.search(html, at)
         if tag is None:
@@ -103,6 +141,8 @@ def blocks_of(html: str) -> list[Block]:
         elif name in BLOCKS:
             close_block()
             in_link = 0
+            if name == "h1" and not closing:
+                titles.append(len(blocks))
         kind = None if closing or name in VOID else _kind(name, tag[3], any(o[3] == "main" for o in open_))
         if kind:
             close_block()
@@ -117,12 +157,16 @@ def blocks_of(html: str) -> list[Block]:
                 if same[3] == "furniture":
                     for block in blocks[same[2] :]:
                         block.furniture = True
+                elif same[3] != "main":
+                    wrap(same[3], same[2], len(blocks))
     close_block()
     for name, _, first, kind in open_:  # never closed: it says something about its first block only
         if kind == "furniture":
             for block in blocks[first : first + 1]:
                 block.furniture = True
-    return blocks
+        elif kind != "main":
+            wrap(kind, first, min(first + 1, len(blocks)))
+    return blocks, wrappers
 
 
 def judged(block: Block) -> bool | None:
@@ -134,6 +178,31 @@ def judged(block: Block) -> bool | None:
     return True if len(block.text) >= LONG and stops >= FEW_STOP_WORDS * len(words) else None
 
 
+def unwrap(blocks: list[Block], wrappers: list[Wrapper]) -> None:
+    """Mark the blocks of wrappers as furniture, except where the text shows that a wrapper isn't any.
+
+    A tool isn't if it holds main text. A form isn't if it holds more main text than the page has
+    beside it. The same goes for others if they also hold the page's title, or all of its main text.
+    """
+    sizes = [len(b.text) if judged(b) else 0 for b in blocks]
+    before = [0, *accumulate(sizes)]
+    around = [0] * (len(blocks) + 1)
+    for w in wrappers:
+        around[w.first] += 1
+        around[w.end] -= 1
+    around = list(accumulate(around))
+    free = sum(size for size, n in zip(sizes, around) if not n)
+    # Large ones first, so that a small notice is measured against the story.
+    for w in sorted(wrappers, key=lambda w: (w.kind != "tool", before[w.first] - before[w.end], w.first - w.end)):
+        held = before[w.end] - before[w.first]
+        if held and (w.kind == "tool" or (held > free and (w.kind == "form" or w.titled or not free))):
+            for i in range(w.first, w.end):
+                around[i] -= 1
+                free += 0 if around[i] else sizes[i]
+    for block, n in zip(blocks, around):
+        block.furniture |= n > 0
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks that are main text, joined by an empty line.
 
@@ -141,7 +210,8 @@ def main_text(html: str | None) -> str:
     Blocks that can't be judged alone take the label of the nearest judged block of their
     part of the page, the earlier of two equally near; without any, text in an article stays.
     """
-    blocks = blocks_of(html or "")
+    blocks, wrappers = blocks_of(html or "")
+    unwrap(blocks, wrappers)
     has_main = any(b.main and not b.furniture for b in blocks)
     if has_main:
         blocks = [b for b in blocks if b.main]

@@ -26,6 +26,29 @@ def test_without_an_article_short_blocks_follow_their_neighbours():
     assert html.main_text(page).split("\n\n") == ["Title", (SENTENCE * 2).strip(), "Yes."]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post category-cookies'>{}</article>",
+        '<main class="with-sidebar">{}</main>',
+        '<article><section id="search-and-replace">{}</section></article>',
+        '<article><section id="search">{}</section><p>' + SENTENCE * 9 + "</p></article>",
+        '<form action="/"><div class="cookie-notice"><p>' + SENTENCE * 2 + "</p></div><div>{}</div></form><p>" + SENTENCE * 2 + "</p>",
+        '<div class="page sidebar">{}</div><div class="comments"><p>' + SENTENCE * 2 + "</p></div>",
+    ],
+)
+def test_names_and_forms_dont_hide_the_story(page):
+    story = f'<h2 id="related-work">Related work</h2><p>{SENTENCE * 3}</p><p>Short.</p>'
+    found = html.main_text(page.format(story)).split("\n\n")
+    assert found[:3] == ["Related work", (SENTENCE * 3).strip(), "Short."]
+    assert len(found) == 3 + page.count("</section><p>") + page.count("</form><p>")
+
+
+def test_many_comments_dont_outweigh_a_short_story():
+    page = f'<form><h1>Title</h1><p>{SENTENCE * 2}</p><div id="comments">' + f'<p class="comment">{SENTENCE * 3}</p>' * 9 + "</div></form>"
+    assert html.main_text(page).split("\n\n") == ["Title", (SENTENCE * 2).strip()]
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- never closed", "<script>x", "<div class='ad'>", "&#0;"])
 def test_odd_pages_dont_fail(page):
     assert isinstance(html.main_text(page), str)
