@@ -55,6 +55,7 @@ class Block:
     linked: int  # characters in links
     main: bool  # inside an article or main element
     furniture: bool  # inside a menu, sidebar, notice, form or the like
+    wrappers: int = 0  # those around it that may be furniture
 
 
 @dataclass
@@ -166,41 +167,54 @@ def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
                 block.furniture = True
         elif kind != "main":
             wrap(kind, first, min(first + 1, len(blocks)))
+    change = [0] * (len(blocks) + 1)
+    for w in wrappers:
+        change[w.first] += 1
+        change[w.end] -= 1
+    for block, n in zip(blocks, accumulate(change)):
+        block.wrappers = n
     return blocks, wrappers
 
 
-def judged(block: Block) -> bool | None:
-    """Whether a block is main text by its own looks; None if it is too short or too odd to tell."""
-    if block.furniture or block.linked > MOST_LINKS * len(block.text):
-        return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    return True if len(block.text) >= LONG and stops >= FEW_STOP_WORDS * len(words) else None
-
+def judged(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text by its own looks; None if it is too short or too odd to tell.
 
-def unwrap(blocks: list[Block], wrappers: list[Wrapper]) -> None:
+    Where the page's long texts have too few stop words as a whole, its language is none of
+    the known ones, and length and links alone decide.
+    """
+    labels: list[bool | None] = [False if b.furniture or b.linked > MOST_LINKS * len(b.text) else None for b in blocks]
+    counts = {}  # stop words and words of long blocks
+    for i, block in enumerate(blocks):
+        if labels[i] is None and len(block.text) >= LONG:
+            words = re.findall(r"[^\W\d_]+", block.text.lower())
+            counts[i] = sum(w in STOP_WORDS for w in words), len(words)
+    # Comments and notices may be in another language than the story.
+    telling = [n for i, n in counts.items() if not blocks[i].wrappers] or list(counts.values())
+    known = sum(stops for stops, _ in telling) >= FEW_STOP_WORDS * sum(words for _, words in telling)
+    for i, (stops, words) in counts.items():
+        labels[i] = True if not known or stops >= FEW_STOP_WORDS * words else None
+    return labels
+
+
+def unwrap(blocks: list[Block], wrappers: list[Wrapper], labels: list[bool | None]) -> None:
     """Mark the blocks of wrappers as furniture, except where the text shows that a wrapper isn't any.
 
     A tool isn't if it holds main text. A form isn't if it holds more main text than the page has
     beside it. The same goes for others if they also hold the page's title, or all of its main text.
     """
-    sizes = [len(b.text) if judged(b) else 0 for b in blocks]
+    sizes = [len(b.text) if label else 0 for b, label in zip(blocks, labels)]
     before = [0, *accumulate(sizes)]
-    around = [0] * (len(blocks) + 1)
-    for w in wrappers:
-        around[w.first] += 1
-        around[w.end] -= 1
-    around = list(accumulate(around))
-    free = sum(size for size, n in zip(sizes, around) if not n)
+    free = sum(size for size, b in zip(sizes, blocks) if not b.wrappers)
     # Large ones first, so that a small notice is measured against the story.
     for w in sorted(wrappers, key=lambda w: (w.kind != "tool", before[w.first] - before[w.end], w.first - w.end)):
         held = before[w.end] - before[w.first]
         if held and (w.kind == "tool" or (held > free and (w.kind == "form" or w.titled or not free))):
             for i in range(w.first, w.end):
-                around[i] -= 1
-                free += 0 if around[i] else sizes[i]
-    for block, n in zip(blocks, around):
-        block.furniture |= n > 0
+                blocks[i].wrappers -= 1
+                free += 0 if blocks[i].wrappers else sizes[i]
+    for i, block in enumerate(blocks):
+        if block.wrappers:
+            block.furniture, labels[i] = True, False
 
 
 def main_text(html: str | None) -> str:
@@ -208,16 +222,17 @@ def main_text(html: str | None) -> str:
 
     Blocks outside the page's article or main element, if it has one, are never main text.
     Blocks that can't be judged alone take the label of the nearest judged block of their
-    part of the page, the earlier of two equally near; without any, text in an article stays.
+    part of the page, the earlier of two equally near; if none is main text, text in an article stays.
     """
     blocks, wrappers = blocks_of(html or "")
-    unwrap(blocks, wrappers)
+    labels = judged(blocks)
+    unwrap(blocks, wrappers, labels)
     has_main = any(b.main and not b.furniture for b in blocks)
     if has_main:
+        labels = [label for label, b in zip(labels, blocks) if b.main]
         blocks = [b for b in blocks if b.main]
-    labels = [judged(b) for b in blocks]
-    # Furniture says nothing about what stands beside it.
-    decided = [i for i, label in enumerate(labels) if label is not None and not blocks[i].furniture]
+    # Furniture says nothing about what stands beside it, and links alone nothing against a whole page.
+    decided = [i for i, label in enumerate(labels) if label is not None and not blocks[i].furniture] if True in labels else []
     kept, k = [], 0
     for i, block in enumerate(blocks):
         while k + 1 < len(decided) and abs(decided[k + 1] - i) < abs(decided[k] - i):

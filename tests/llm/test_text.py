@@ -49,6 +49,32 @@ def test_many_comments_dont_outweigh_a_short_story():
     assert html.main_text(page).split("\n\n") == ["Title", (SENTENCE * 2).strip()]
 
 
+LINKS = "<p>See <a href='/'>" + "some other page of this place " * 4 + "</a></p>"
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        # Russian and Polish, made up for this test.
+        "Поезд пришёл на станцию поздно вечером, когда снег уже засыпал пути и фонари едва светили.",
+        "Pociąg przyjechał na stację późnym wieczorem, kiedy śnieg zasypał już tory, latarnie ledwo świeciły.",
+    ],
+)
+def test_stories_in_languages_without_stop_words_stay(story):
+    comments = f'<div class="comments"><p>{SENTENCE * 9}</p></div>'
+    for page in (f"<p>{story}</p><p>{story}</p>{LINKS}{comments}", f"<article>{LINKS}<p>{story}</p><p>{story}</p></article>"):
+        assert html.main_text(page).split("\n\n") == [story] * 2
+
+
+def test_links_alone_dont_remove_an_article():
+    assert html.main_text(f"<article><p>One.</p>{LINKS}<p>Two.</p></article>") == "One.\n\nTwo."
+
+
+def test_lists_of_words_are_no_text_where_the_language_is_known():
+    words = "<p>" + "cheap flights hotels cars trains " * 4 + "</p>"
+    assert html.main_text(f"<p>{SENTENCE * 5}</p>{LINKS * 2}{words}{LINKS}") == (SENTENCE * 5).strip()
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- never closed", "<script>x", "<div class='ad'>", "&#0;"])
 def test_odd_pages_dont_fail(page):
     assert isinstance(html.main_text(page), str)
