@@ -201,14 +201,19 @@ def unwrap(blocks: list[Block], wrappers: list[Wrapper], labels: list[bool | Non
 
     A tool isn't if it holds main text. A form isn't if it holds more main text than the page has
     beside it. The same goes for others if they also hold the page's title, or all of its main text.
+    Beside forms and others, short texts in an article count too: an ad can be longer than a short article.
     """
-    sizes = [len(b.text) if label else 0 for b, label in zip(blocks, labels)]
+    sizes = [len(b.text) if label or (b.main and label is None) else 0 for b, label in zip(blocks, labels)]
     before = [0, *accumulate(sizes)]
     free = sum(size for size, b in zip(sizes, blocks) if not b.wrappers)
     # Large ones first, so that a small notice is measured against the story.
     for w in sorted(wrappers, key=lambda w: (w.kind != "tool", before[w.first] - before[w.end], w.first - w.end)):
         held = before[w.end] - before[w.first]
-        if held and (w.kind == "tool" or (held > free and (w.kind == "form" or w.titled or not free))):
+        if w.kind == "tool":
+            text = True in labels[w.first : w.end]
+        else:
+            text = held > free and (w.kind == "form" or w.titled or not free)
+        if text:
             for i in range(w.first, w.end):
                 blocks[i].wrappers -= 1
                 free += 0 if blocks[i].wrappers else sizes[i]
@@ -220,15 +225,17 @@ def unwrap(blocks: list[Block], wrappers: list[Wrapper], labels: list[bool | Non
 def main_text(html: str | None) -> str:
     """The article of a page: blocks that are main text, joined by an empty line.
 
-    Blocks outside the page's article or main element, if it has one, are never main text.
+    If article and main elements hold most of the text judged to be main, only they count.
     Blocks that can't be judged alone take the label of the nearest judged block of their
     part of the page, the earlier of two equally near; if none is main text, text in an article stays.
     """
     blocks, wrappers = blocks_of(html or "")
     labels = judged(blocks)
     unwrap(blocks, wrappers, labels)
-    has_main = any(b.main and not b.furniture for b in blocks)
-    if has_main:
+    inside = sum(len(b.text) for b, label in zip(blocks, labels) if label and b.main)
+    outside = sum(len(b.text) for b, label in zip(blocks, labels) if label and not b.main)
+    in_main = inside > outside or (not outside and any(b.main and not b.furniture for b in blocks))
+    if in_main:
         labels = [label for label, b in zip(labels, blocks) if b.main]
         blocks = [b for b in blocks if b.main]
     # Furniture says nothing about what stands beside it, and links alone nothing against a whole page.
@@ -237,7 +244,7 @@ def main_text(html: str | None) -> str:
     for i, block in enumerate(blocks):
         while k + 1 < len(decided) and abs(decided[k + 1] - i) < abs(decided[k] - i):
             k += 1
-        label = labels[i] if labels[i] is not None else labels[decided[k]] if decided else has_main
+        label = labels[i] if labels[i] is not None else labels[decided[k]] if decided else in_main
         if label:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -75,6 +75,20 @@ def test_lists_of_words_are_no_text_where_the_language_is_known():
     assert html.main_text(f"<p>{SENTENCE * 5}</p>{LINKS * 2}{words}{LINKS}") == (SENTENCE * 5).strip()
 
 
+def test_a_short_article_keeps_out_a_longer_ad():
+    page = f'<div class="ad">{SENTENCE * 2}</div><article><h1>Title</h1><p>Short.</p></article>'
+    assert html.main_text(page).split("\n\n") == ["Title", "Short."]
+    assert html.main_text(f"<form>{page}</form>").split("\n\n") == ["Title", "Short."]
+
+
+def test_teasers_marked_as_articles_dont_replace_the_story():
+    teasers = f"<article><h3><a href='/'>Another story</a></h3><p>Read on.</p></article><article>{LINKS}<p>{SENTENCE * 2}</p></article>"
+    story = f"<div><h1>Title</h1><p>{SENTENCE * 5}</p><p>Short.</p><p>{SENTENCE * 4}</p></div>"
+    expected = ["Title", (SENTENCE * 5).strip(), "Short.", (SENTENCE * 4).strip()]
+    assert html.main_text(story + teasers).split("\n\n")[:4] == expected
+    assert html.main_text(f"<main>{story}</main><p>{SENTENCE * 2}</p>").split("\n\n") == expected
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- never closed", "<script>x", "<div class='ad'>", "&#0;"])
 def test_odd_pages_dont_fail(page):
     assert isinstance(html.main_text(page), str)
