@@ -10,6 +10,8 @@ from flightlake.session import stored
 
 # Which of the next words a seed looks at; the others may have been changed.
 MASKS = ("11111", "111011", "110111")
+# Lighter masks, and the numbers of words to agree on for which the others miss some placements of changed words.
+SHORT_MASKS = {"1111": (5, 6, 10, 11), "10111": (5,), "11011": (5,), "11101": (5,)}
 SPAN = max(map(len, MASKS))
 FILTER_BLOCKS = 1 << 16
 
@@ -20,14 +22,15 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, word position ``at`` and ``seed`` for each mask at each position of ``words``."""
+def _seeds(rows: DataFrame, key: str, masks: dict[str, Column]) -> DataFrame:
+    """``key``, word position ``at`` and ``seed`` for each mask at each position of ``words``, where its condition on ``key`` holds."""
     shifted = [F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(SPAN)]
     places = F.sequence(F.lit(0), F.greatest(F.size("words"), F.lit(1)) - 1).alias("at")
     runs = rows.select(key, F.inline(F.arrays_zip(places, *shifted)))
-    masks = [[k for k, seen in enumerate(mask) if seen == "1"] for mask in MASKS]
+    looks = [([k for k, seen in enumerate(mask) if seen == "1"], holds) for mask, holds in masks.items()]
     seeds = F.array(*(
-        F.when(F.col(f"w{seen[-1]}").isNotNull(), F.xxhash64(F.lit(n), *(f"w{k}" for k in seen))) for n, seen in enumerate(masks)
+        F.when(holds & F.col(f"w{seen[-1]}").isNotNull(), F.xxhash64(F.lit(n), *(f"w{k}" for k in seen)))
+        for n, (seen, holds) in enumerate(looks)
     ))
     return runs.select(key, "at", F.explode(seeds).alias("seed")).where(F.col("seed").isNotNull())
 
@@ -44,8 +47,8 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item, up to changed words.
 
-    Seeds of five words with gaps meet in a join; each hit says how an item lies on a
-    document. There, a leak is ``stretch`` words in a row (or the whole item, if it has
+    Seeds of five words with gaps, and of four for short items, meet in a join; each hit
+    says how an item lies on a document. There, a leak is ``stretch`` words in a row (or the whole item, if it has
     fewer) of which ``similarity`` or more agree. Items of fewer than five words can't be
     told from chance and match nothing.
 
@@ -54,13 +57,17 @@ def find_leaks(
     match; repeated rows give one result; other columns are not used.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("item_words")).distinct())
+    lengths = {row[0] for row in items.select(F.least(F.size("item_words"), F.lit(stretch))).distinct().collect()}
+    short = {mask: needed for mask, needed in SHORT_MASKS.items() if lengths.intersection(needed)}
+    length = F.least(F.size("whole.item_words"), F.lit(stretch))
+    item_masks = dict.fromkeys(MASKS, F.lit(True)) | {mask: length.isin(*needed) for mask, needed in short.items()}
     item_seeds = stored(
-        _seeds(items.select(F.struct("item", "item_words").alias("whole"), F.col("item_words").alias("words")), "whole")
+        _seeds(items.select(F.struct("item", "item_words").alias("whole"), F.col("item_words").alias("words")), "whole", item_masks)
         .select(F.col("whole.item").alias("item"), F.xxhash64("whole.item_words").alias("version"), "seed", F.col("at").alias("item_at"))
     )
     bloom = bloom_filter(item_seeds, "seed", FILTER_BLOCKS)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
-    runs = _seeds(texts.select("doc", _words(F.col("body")).alias("words")), "doc")
+    runs = _seeds(texts.select("doc", _words(F.col("body")).alias("words")), "doc", dict.fromkeys(item_masks, F.lit(True)))
     places = stored(
         possibly_listed(runs, "seed", bloom, FILTER_BLOCKS)
         .join(item_seeds, "seed")

@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and benchmark leaks, each against a plain search."""
 
+import itertools
 import random
 
 import numpy as np
@@ -127,3 +128,19 @@ def test_leaks_survive_changed_words(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()) == [2, 3, 5, 6]
     assert decontamination.drop_leaks(docs.limit(0), items).count() == 0
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == 9
+
+
+def test_leaks_survive_every_placement_of_changes(spark):
+    items, docs, want = [], [], set()
+    for words in range(5, 15):
+        item = [f"w{words}x{i}" for i in range(words)]
+        items.append((words, " ".join(item)))
+        allowed = min(words, 13) // 5
+        for changed in itertools.combinations(range(words), allowed):
+            want.add((len(docs), words))
+            docs.append((len(docs), "before " + " ".join("other" if i in changed else w for i, w in enumerate(item)) + " after"))
+        docs.append((len(docs), " ".join(["other"] * (allowed + 2) + item[allowed + 2 :])))
+    rows = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == want
