@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.session import stored
 
 LEAF = 256
+EMPTY = np.iinfo(np.int64).min  # the score of a place that no row has taken
 
 
 @dataclass(frozen=True)
@@ -49,15 +50,14 @@ def search(tree: Tree, ids: np.ndarray, queries: np.ndarray, floor: np.ndarray,
     """The ``k`` best rows of a tree for each query: ids and scores, best first, ties to the smaller id.
 
     Each query visits the leaves from the highest bound down, and stops at the first bound below
-    its k-th score so far. ``floor`` is the k-th score found elsewhere. Empty places have id -1.
+    its k-th score so far. ``floor`` is the k-th score found elsewhere. Empty places have the score ``EMPTY``.
     """
     reach = np.abs(queries).max(initial=0) * np.abs(tree.vectors).max(initial=0) * queries.shape[1]
     kind = np.float64 if reach < 2**52 else np.int64
     asked, vectors = queries.astype(kind), tree.vectors.astype(kind)
     bounds = np.maximum(asked, 0) @ tree.high.astype(kind).T + np.minimum(asked, 0) @ tree.low.astype(kind).T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    least = np.iinfo(np.int64).min
-    best = np.full((len(ids), k), least)
+    best = np.full((len(ids), k), EMPTY)
     who = np.full((len(ids), k), -1, np.int64)
     active = np.arange(len(ids))
     for turn in range(order.shape[1]):
@@ -71,11 +71,11 @@ def search(tree: Tree, ids: np.ndarray, queries: np.ndarray, floor: np.ndarray,
             rows = slice(tree.ends[one - 1] if one else 0, tree.ends[one])
             scores = (asked[here] @ vectors[rows].T).astype(np.int64)
             found = np.broadcast_to(tree.ids[rows], scores.shape)
-            scores = np.where(found == ids[here, None], least, scores)
+            scores = np.where(found == ids[here, None], EMPTY, scores)
             scores, found = np.hstack([best[here], scores]), np.hstack([who[here], found])
             top = np.lexsort((found, -scores.astype(np.float64) if kind is np.float64 else ~scores), axis=1)[:, :k]
             best[here], who[here] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
-    return np.where(best == least, -1, who), best
+    return who, best
 
 
 def whole_numbers(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
@@ -121,7 +121,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard: int
         who, best = search(
             pickle.loads(tree.tree.iloc[0]), ids, np.stack(rows.vector.to_numpy()).astype(np.int64), rows.floor.to_numpy(), k
         )
-        real = who >= 0
+        real = best != EMPTY
         return pd.DataFrame({"query_id": np.repeat(ids, real.sum(axis=1)), "vec_id": who[real], "score": best[real]})
 
     def through(some: DataFrame, rows: DataFrame) -> DataFrame:

@@ -53,6 +53,12 @@ def test_products_are_those_of_a_plain_search(spark):
     assert vectors.top_products(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_neighbours_may_have_negative_ids(spark):
+    rows = spark.createDataFrame([(i, [10 + abs(i)]) for i in range(-3, 1)], "id long, vector array<long>")
+    found = vectors.top_products(rows, rows.where("id = -1 or id = 0"), k=2).collect()
+    assert sorted(map(tuple, found)) == [(-1, 1, -3, 143), (-1, 2, -2, 132), (0, 1, -3, 130), (0, 2, -2, 120)]
+
+
 def test_highest_quotients():
     rng = random.Random(4)
     for _ in range(50):
