@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import decontamination, html, mixing, quality, repeats, sharding, simhash, toxicity, urls, vectors
+from flightlake.llm import (
+    collocations,
+    decontamination,
+    html,
+    mixing,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    urls,
+    vectors,
+    whitening,
+)
 
 # A domain blocked but for one host and the top of the tree, and two languages of another.
 URL_RULES = (
@@ -113,6 +127,39 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.top_products(rows, rows.where("id % 50 = 0"))
 
 
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four directions of most variance, in standard deviations.
+
+    ``deviation`` is null where it exceeds a long, as it can from some ten million vectors on.
+    """
+    return whitening.whitened_embeddings(table(spark, folder, "embeddings"), "vec_id", "embedding").select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error",
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, a digest of what the rules find, and all places."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_secrets(docs))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_rule = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
+    return found.select(
+        "doc_id", *map(number, secrets.RULES), F.sha2(places(by_rule), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans")
+    )
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.drop_toxic(docs, _toxicity_model(spark, docs, folder), TOXIC)
 
