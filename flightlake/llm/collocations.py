@@ -27,15 +27,21 @@ NO_LANGUAGE = "und"
 
 TILE = 1024  # numbers along each side of a tile
 DENSE = TILE * TILE // 16  # pairs that make a dense count cheaper than a sorted one
-CHUNK = 1 << 22  # positions counted at once
-HELD = 1 << 19  # distinct words or pairs that a task holds before it passes them on
+CHUNK = 1 << 21  # positions counted at once
+HELD = 1 << 18  # distinct words that a task holds before it passes them on
+SLICE = 1 << 20  # bytes of a text that are split at once
 BAND = 1 << 20  # numbers that go to all tasks at once
 UNKNOWN = -1
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """The words of a text, with ``BREAK`` between pieces and after the last."""
-    return ((text or b"").translate(LETTERS).replace(BREAK, b" \xff ") + b" \xff").split()
+def tokens(text: bytes | None) -> Iterator[list[bytes]]:
+    """The words of a text, with ``BREAK`` between pieces and after the last, slice by slice."""
+    marked, at = (text or b"").translate(LETTERS).replace(BREAK, b" \xff ") + b" \xff", 0
+    while at < len(marked):
+        end = marked.find(b" ", at + SLICE)
+        end = len(marked) if end < 0 else end
+        yield marked[at:end].split()
+        at = end
 
 
 def _language(column: str) -> Column:
@@ -56,20 +62,21 @@ def count_words(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch.lang, batch.text, strict=True):
-                held.setdefault(lang, Counter()).update(tokens(text))
-                if sum(map(len, held.values())) > HELD:
-                    yield from passed_on()
+                for words in tokens(text):
+                    held.setdefault(lang, Counter()).update(words)
+                    if sum(map(len, held.values())) > HELD:
+                        yield from passed_on()
         yield from passed_on()
 
     found = texts.mapInPandas(counted, "lang string, word binary, times long")
     return found.groupBy("lang", "word").agg(F.sum("times").alias("times"))
 
 
-def _bands(numbered: DataFrame, columns: list[str]) -> Iterator[tuple[int, list]]:
-    """The rows of a table with a dense ``number``, ``BAND`` at a time, and the first number of each."""
+def _bands(numbered: DataFrame, columns: list[str]) -> Iterator[tuple[bool, list]]:
+    """The rows of a table with a dense ``number``, ``BAND`` at a time, and whether more follow."""
     total = numbered.count()
     for start in range(0, total, BAND):
-        yield start, numbered.where(F.col("number").between(start, start + BAND - 1)).select("number", *columns).collect()
+        yield start + BAND < total, numbered.where(F.col("number").between(start, start + BAND - 1)).select("number", *columns).collect()
 
 
 def number_words(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -79,23 +86,23 @@ def number_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     size; a text keeps the words that no band has held so far.
     """
     rows = texts.select("lang", "text", F.lit(None).cast("array<int>").alias("words"))
-    for start, band in _bands(words, ["lang", "word"]):
+    for more, band in _bands(words, ["lang", "word"]):
         by_lang: dict[str, dict[bytes, int]] = {}
         for number, lang, word in band:
             by_lang.setdefault(lang, {})[bytes(word)] = number
         sent = texts.sparkSession.sparkContext.broadcast(by_lang)
 
-        def looked_up(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+        def looked_up(batches: Iterator[pd.DataFrame], sent=sent, more=more) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = []
                 for lang, text, before in zip(batch.lang, batch.text, batch.words, strict=True):
-                    known, split = sent.value.get(lang, {}), tokens(text)
-                    now = np.fromiter(map(known.get, split, repeat(UNKNOWN)), np.int32, len(split))
-                    found.append(now if before is None else np.maximum(now, before))
-                yield pd.DataFrame({"lang": batch.lang, "text": batch.text, "words": found})
+                    known = sent.value.get(lang, {})
+                    parts = [np.fromiter(map(known.get, s, repeat(UNKNOWN)), np.int32, len(s)) for s in tokens(text)]
+                    found.append(np.concatenate(parts) if before is None else np.maximum(np.concatenate(parts), before))
+                yield pd.DataFrame({"lang": batch.lang, "text": batch.text if more else None, "words": found})
 
         rows = rows.mapInPandas(looked_up, "lang string, text binary, words array<int>")
-        if start:
+        if more:
             rows = stored(rows)
     return rows.select("words")
 
@@ -152,7 +159,7 @@ def count_pairs(phrases: DataFrame, length: int) -> DataFrame:
 def renumber(phrases: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
     """``phrases`` with ``heads`` replaced by the numbers of the phrases one word longer, in bands like the words."""
     rows = phrases.select("heads", "words", F.lit(None).cast("array<int>").alias("longer"))
-    for start, band in _bands(frequent, ["address"]):
+    for more, band in _bands(frequent, ["address"]):
         table = np.array(sorted((address, number) for number, address in band), np.int64).reshape(-1, 2)
         sent = phrases.sparkSession.sparkContext.broadcast((table[:, 0].copy(), table[:, 1].astype(np.int32)))
 
@@ -173,7 +180,7 @@ def renumber(phrases: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
                 yield pd.DataFrame({"heads": batch.heads, "words": batch.words, "longer": longer})
 
         rows = rows.mapInPandas(looked_up, "heads array<int>, words array<int>, longer array<int>")
-        if start:
+        if more:
             rows = stored(rows)
     return rows.select(F.col("longer").alias("heads"), "words")
 
