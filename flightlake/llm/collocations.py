@@ -25,9 +25,10 @@ BREAK = b"\xff"
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
 NO_LANGUAGE = "und"
 
-TILE = 1024  # numbers along each side of a tile
-DENSE = TILE * TILE // 16  # pairs that make a dense count cheaper than a sorted one
-CHUNK = 1 << 21  # positions counted at once
+TILE = 512  # numbers along each side of a tile
+DENSE = TILE * TILE // 16  # pairs in a chunk that make a tile worth a dense count
+MOST_DENSE = 32  # tiles that a task counts densely, of 2 MB each
+CHUNK = 1 << 20  # positions looked at at once
 HELD = 1 << 18  # distinct words that a task holds before it passes them on
 SLICE = 1 << 20  # bytes of a text that are split at once
 BAND = 1 << 20  # numbers that go to all tasks at once
@@ -107,22 +108,37 @@ def number_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     return rows.select("words")
 
 
-def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Addresses (left number in the upper half) of the pairs that occur, and how often each does."""
-    wide = int(right.max(initial=0)) // TILE + 1
-    tile = left // TILE * wide + right // TILE
+def count_tiles(left: np.ndarray, right: np.ndarray, dense: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add pairs of busy tiles to their ``dense`` counts; the others' addresses (left number in the upper half), sorted and counted."""
+    tile = left // TILE << 32 | right // TILE
     tiles, sizes = np.unique(tile, return_counts=True)
-    addresses, times = [], []
+    for one in tiles[sizes >= DENSE].tolist():
+        if one not in dense and len(dense) < MOST_DENSE:
+            dense[one] = np.zeros(TILE * TILE, np.int64)
     sparse = np.ones(len(tile), bool)
-    for one in tiles[sizes >= DENSE]:
+    for one in dense.keys() & set(tiles.tolist()):
         inside = tile == one
         sparse &= ~inside
-        counts = np.bincount(left[inside] % TILE * TILE + right[inside] % TILE, minlength=TILE * TILE)
-        held = np.flatnonzero(counts)
-        addresses.append((one // wide * TILE + held // TILE) << 32 | (one % wide * TILE + held % TILE))
-        times.append(counts[held])
-    rest, counts = np.unique(left[sparse] << 32 | right[sparse], return_counts=True)
-    return np.concatenate([*addresses, rest]), np.concatenate([*times, counts])
+        dense[one] += np.bincount(left[inside] % TILE * TILE + right[inside] % TILE, minlength=TILE * TILE)
+    return np.unique(left[sparse] << 32 | right[sparse], return_counts=True)
+
+
+def dense_addresses(tile: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The addresses that occur in a densely counted tile, and how often each does."""
+    held = np.flatnonzero(counts)
+    left, right = (tile >> 32) * TILE + held // TILE, (tile & 0xFFFFFFFF) * TILE + held % TILE
+    return left << 32 | right, counts[held]
+
+
+def _chunks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Position by position, in chunks: the phrase that starts there, the one that starts next, and the word ``length`` places on."""
+    heads, words = (batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (0, 1))
+    beyond = np.full(length, UNKNOWN, np.int32)
+    for at in range(0, len(heads), CHUNK):
+        end = min(at + CHUNK, len(heads))
+        following = np.concatenate([heads[at + 1 : end + 1], beyond])[: end - at]
+        ahead = np.concatenate([words[at + length : end + length], beyond])[: end - at]
+        yield heads[at:end].astype(np.int64), following, ahead.astype(np.int64)
 
 
 def count_pairs(phrases: DataFrame, length: int) -> DataFrame:
@@ -132,25 +148,17 @@ def count_pairs(phrases: DataFrame, length: int) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        dense: dict[int, np.ndarray] = {}
 
-        def tiles() -> Iterator[pa.RecordBatch]:
-            heads, words = (np.concatenate(part) for part in zip(*waiting, strict=True))
-            waiting.clear()
-            left, right = heads[:-length].astype(np.int64), words[length:].astype(np.int64)
-            sound = (left >= 0) & (right >= 0) & (heads[1 : len(left) + 1] >= 0)
-            addresses, times = count_tiles(left[sound], right[sound])
-            yield pa.RecordBatch.from_arrays([pa.array(addresses), pa.array(times)], names=["address", "times"])
+        def rows(addresses: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(addresses), pa.array(times)], names=["address", "times"])
 
         for batch in batches:
-            heads, words = (batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (0, 1))
-            waiting.append((heads, words))
-            size += len(words)
-            if size >= CHUNK:
-                yield from tiles()
-                size = 0
-        if size > length:
-            yield from tiles()
+            for heads, following, ahead in _chunks(batch, length):
+                sound = (heads >= 0) & (following >= 0) & (ahead >= 0)
+                yield rows(*count_tiles(heads[sound], ahead[sound], dense))
+        for tile, counts in dense.items():
+            yield rows(*dense_addresses(tile, counts))
 
     found = phrases.select("heads", "words").mapInArrow(counted, "address long, times long")
     return found.groupBy("address").agg(F.sum("times").alias("times"))
@@ -163,23 +171,22 @@ def renumber(phrases: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
         table = np.array(sorted((address, number) for number, address in band), np.int64).reshape(-1, 2)
         sent = phrases.sparkSession.sparkContext.broadcast((table[:, 0].copy(), table[:, 1].astype(np.int32)))
 
-        def looked_up(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+        def looked_up(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             addresses, numbers = sent.value
             for batch in batches:
-                sizes = [len(words) for words in batch.words]
-                heads, words = (np.concatenate([*column, np.full(length, UNKNOWN)]) for column in (batch.heads, batch.words))
-                heads, words = heads[:-length].astype(np.int64), words[length:].astype(np.int64)
-                found = np.full(len(heads), UNKNOWN, np.int32)
-                sound = np.flatnonzero((heads >= 0) & (words >= 0))
-                asked = heads[sound] << 32 | words[sound]
-                at = np.minimum(np.searchsorted(addresses, asked), len(addresses) - 1)
-                found[sound] = np.where(addresses[at] == asked, numbers[at], UNKNOWN)
-                longer = np.split(found, np.cumsum(sizes)[:-1])
-                if batch.longer.iloc[0] is not None:
-                    longer = [np.maximum(now, before) for now, before in zip(longer, batch.longer, strict=True)]
-                yield pd.DataFrame({"heads": batch.heads, "words": batch.words, "longer": longer})
-
-        rows = rows.mapInPandas(looked_up, "heads array<int>, words array<int>, longer array<int>")
+                found = [np.zeros(0, np.int32)]
+                for heads, _, ahead in _chunks(batch, length):
+                    asked = np.where((heads >= 0) & (ahead >= 0), heads << 32 | ahead, UNKNOWN)
+                    at = np.minimum(np.searchsorted(addresses, asked), len(addresses) - 1)
+                    found.append(np.where(addresses[at] == asked, numbers[at], np.int32(UNKNOWN)))
+                longer, before = np.concatenate(found), batch.column(2).flatten().to_numpy(zero_copy_only=False)
+                if len(before):
+                    longer = np.maximum(longer, before)
+                ends = np.cumsum([0, *batch.column(0).value_lengths().to_pylist()])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(longer, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["heads", "words", "longer"])
+
+        rows = rows.mapInArrow(looked_up, "heads array<int>, words array<int>, longer array<int>")
         if more:
             rows = stored(rows)
     return rows.select(F.col("longer").alias("heads"), "words")
