@@ -165,13 +165,16 @@ def count_pairs(phrases: DataFrame, length: int) -> DataFrame:
 
 
 def renumber(phrases: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """``phrases`` with ``heads`` replaced by the numbers of the phrases one word longer, in bands like the words."""
+    """``heads`` replaced by the numbers of the phrases one word longer, in bands like the words.
+
+    Only places that such a phrase covers, or that follow it, are kept; those of a batch come as one row.
+    """
     rows = phrases.select("heads", "words", F.lit(None).cast("array<int>").alias("longer"))
     for more, band in _bands(frequent, ["address"]):
         table = np.array(sorted((address, number) for number, address in band), np.int64).reshape(-1, 2)
         sent = phrases.sparkSession.sparkContext.broadcast((table[:, 0].copy(), table[:, 1].astype(np.int32)))
 
-        def looked_up(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def looked_up(batches: Iterator[pa.RecordBatch], sent=sent, more=more) -> Iterator[pa.RecordBatch]:
             addresses, numbers = sent.value
             for batch in batches:
                 found = [np.zeros(0, np.int32)]
@@ -182,9 +185,17 @@ def renumber(phrases: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
                 longer, before = np.concatenate(found), batch.column(2).flatten().to_numpy(zero_copy_only=False)
                 if len(before):
                     longer = np.maximum(longer, before)
-                ends = np.cumsum([0, *batch.column(0).value_lengths().to_pylist()])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(longer, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["heads", "words", "longer"])
+                columns = [*(batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (0, 1)), longer]
+                ends = [0, *np.cumsum(batch.column(0).value_lengths().to_numpy(zero_copy_only=False))]
+                if not more:
+                    starts = np.flatnonzero(longer >= 0)
+                    kept = np.zeros(len(longer) + length + 2, bool)
+                    for place in range(length + 2):
+                        kept[starts + place] = True
+                    columns = [column[kept[: len(column)]] for column in columns]
+                    ends = [0, len(columns[0])]
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column, pa.int32())) for column in columns]
+                yield pa.RecordBatch.from_arrays(lists, names=["heads", "words", "longer"])
 
         rows = rows.mapInArrow(looked_up, "heads array<int>, words array<int>, longer array<int>")
         if more:
@@ -203,7 +214,7 @@ def frequent_phrases(
     words = stored(dense_ids(frequent, [F.desc("times"), "lang", "word"], "number", start=0))
     level = words.select("number", "lang", F.col("word").cast("string").alias("phrase"), "times")
     names, levels = level.select(F.col("number").alias("last"), F.col("phrase").alias("word")), [level]
-    phrases = stored(number_words(texts, words).select(F.col("words").alias("heads"), "words"))
+    phrases = stored(number_words(texts, words)).select(F.col("words").alias("heads"), "words")
     for length in range(1, longest):
         pairs = stored(count_pairs(phrases, length).where(F.col("times") >= at_least))
         if pairs.isEmpty():
