@@ -16,15 +16,18 @@ over the same silver gives the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.checks import check_foreign_keys, check_unique_keys, duplicate_codes
 from flightlake.operators.clean import clean_statistics, normalize_all_strings
+from flightlake.operators.declared import GOLD_IDS, GOLD_TYPES, fit_to_types
 from flightlake.operators.derive import add_derived_fields
 from flightlake.operators.enrich import enriched_rows, fact_rows
-from flightlake.operators.keys import extend_dimension
+from flightlake.operators.history import carrier_name_history
+from flightlake.operators.keys import dense_ids, extend_dimension
 from flightlake.operators.profile import validate_columns
 from flightlake.operators.star import (
     build_dim_airport,
@@ -225,6 +228,41 @@ def gold_star_build(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_gold_fact(spark, layout)
 
 
+def star_in_declared_types(spark: SparkSession, star: GoldStar, layout: Layout) -> DataFrame:
+    """Store the star in the types its schema declares, beside ``gold/rejects``; returns the fact read back.
+
+    Cause counts become whole numbers and texts have a greatest length. A value that doesn't fit
+    is NULL in its row and listed whole among the rejects, with its table, column and row id.
+    """
+    parts = zip(GOLD_TABLES, (star.dim_carrier, star.dim_airport, star.fact), strict=True)
+    fitted = {name: fit_to_types(rows, name, GOLD_TYPES[name], GOLD_IDS[name]) for name, rows in parts}
+    tables = {layout.path("gold", name): rows for name, (rows, _) in fitted.items()}
+    tables[layout.path("gold", "rejects")] = reduce(DataFrame.unionByName, (rejects for _, rejects in fitted.values()))
+    replace_tables(spark, tables)
+    return read_layer(spark, layout, "gold", "fact_flight_performance").select(*FACT_COLUMNS)
+
+
+def star_with_carrier_versions(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:
+    """A star that keeps former carrier names: each row belongs to the version of its carrier in force on its date.
+
+    Stores ``gold/dim_carrier_versions`` (the periods of an unchanged name, with a ``version_id``) and
+    ``gold/fact_by_version``, one row per silver row with both codes. Rows without a date, or from before
+    a carrier's first period, have no version. Returns the fact with its version's start and name.
+    """
+    numbered = dense_ids(carrier_name_history(raw), ["carrier", "valid_from"], "version_id")
+    versions = layout.path("gold", "dim_carrier_versions")
+    replace_tables(spark, {versions: numbered.select("version_id", "carrier", "carrier_name", "valid_from", "valid_to", "is_current")})
+    periods = read_version(spark, versions).drop("is_current").withColumnRenamed("carrier", "_of")
+    rows = clean_statistics(raw).filter(F.col("carrier").isNotNull() & F.col("airport").isNotNull()).drop("carrier_name")
+    until = F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))
+    dated = rows.join(periods, (F.col("carrier") == F.col("_of")) & (F.col("valid_from") <= F.col("date")) & until, "left")
+    fact = layout.path("gold", "fact_by_version")
+    columns = ("year", "month", "date", "carrier", "version_id", "valid_from", "carrier_name", "airport")
+    measures = ("arr_flights", "arr_del15", "arr_delay", "arr_cancelled", "arr_diverted")
+    replace_tables(spark, {fact: dated.select(*columns, *measures)})
+    return read_version(spark, fact)
+
+
 def read_gold_fact(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored gold fact with its declared column order and types."""
     fact = read_layer(spark, layout, "gold", "fact_flight_performance").select(*FACT_COLUMNS)

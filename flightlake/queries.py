@@ -28,7 +28,7 @@ from flightlake.operators import (
 from pyspark.sql import functions as F
 
 from flightlake.plans import gold_sql as gold_views
-from flightlake.plans import incremental, layers
+from flightlake.plans import incremental, layers, release
 from flightlake.plans.layers import Layout, enriched_from_raw, facts_from_raw, silver_tables
 from flightlake.schemas import SILVER_COLUMNS
 from flightlake.session import materialize, scratch_path
@@ -458,3 +458,21 @@ def delay_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFram
 
 def carrier_report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.carrier_report_as_of(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- released and declared tables
+
+
+def release_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine layer tables filled from one complete run, in databases of their own, with their row counts."""
+    base = scratch_path(spark, "release")
+    return release.release_layer_tables(spark, *read_inputs(spark, tables_dir), base, prefix=f"run_{base[-8:]}_")
+
+
+def star_in_declared_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star_ = layers.build_gold_star(spark, *_silver(spark, tables_dir))
+    return layers.star_in_declared_types(spark, star_, Layout(scratch_path(spark, "declared")))
+
+
+def star_with_carrier_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.star_with_carrier_versions(spark, _raw(spark, tables_dir), Layout(scratch_path(spark, "versions")))

@@ -20,6 +20,12 @@ def _versions(spark: SparkSession, path: str) -> dict[str, int]:
     return {f.getPath().getParent().getName(): int(f.getPath().getName()[len(MARKER) :]) for f in found}
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path))
 
