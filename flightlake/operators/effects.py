@@ -46,6 +46,8 @@ def carrier_airport_excess_delay(silver: DataFrame) -> DataFrame:
 
     Expected are total_flights * carrier_factor * airport_factor. The factors are scaled in
     turn until the expected arrivals of every carrier and every airport sum to the delayed ones.
+    Where this nears its end only slowly, as with a carrier that is never late at an airport where
+    others are, each pass goes on in the direction of the last one, further each time that this helps.
     """
     rows = _counted(silver).withColumn("arr_del15", F.greatest("arr_del15", F.lit(0)))
     cells = stored(_sums(rows, "carrier", "airport").filter("total_flights > 0"))
@@ -56,8 +58,13 @@ def carrier_airport_excess_delay(silver: DataFrame) -> DataFrame:
         factor = F.coalesce(F.try_divide(F.sum("delayed_flights").cast("double"), weight), F.lit(0.0))
         return cells.join(factors, other).groupBy(key).agg(factor.alias(f"{key}_factor"))
 
-    carriers = cells.select("carrier").distinct().withColumn("carrier_factor", F.lit(1.0))
+    reached = cells.select("carrier").distinct().withColumns({"carrier_factor": F.lit(1.0), "_before": F.lit(1.0)})
+    push, least = 0, float("inf")
     while True:
+        # A factor stays within what a double holds, however far the last change is carried on.
+        further = F.pow(F.coalesce(F.try_divide("carrier_factor", "_before"), F.lit(1.0)), F.lit(float(push)))
+        onward = F.col("carrier_factor") * F.least(F.greatest(further, F.lit(1e-6)), F.lit(1e6))
+        carriers = reached.select("carrier", onward.alias("carrier_factor"))
         for _ in range(UPDATES_PER_PASS):
             airports = scaled("airport", "carrier", carriers)
             carriers = scaled("carrier", "airport", airports)
@@ -67,9 +74,17 @@ def carrier_airport_excess_delay(silver: DataFrame) -> DataFrame:
         fitted = cells.join(carriers, "carrier").join(airports, "airport").withColumn("expected", expected)
         # The airports' sums are right after their own update; the carriers' tell how far the two agree.
         sums = fitted.groupBy("carrier").agg(F.sum("expected").alias("e"), F.sum("delayed_flights").alias("d"))
-        off = F.abs(F.col("e") - F.col("d")) > F.greatest(F.col("d") * TOLERANCE, F.lit(TOLERATED_FLIGHTS))
-        if sums.filter(off).isEmpty():
+        gap = F.abs(F.col("e") - F.col("d"))
+        off, total = sums.agg(F.count_if(gap > F.greatest(F.col("d") * TOLERANCE, F.lit(TOLERATED_FLIGHTS))), F.sum(gap)).first()
+        if not off:
             break
+        if total < least:
+            before = reached.select("carrier", F.col("carrier_factor").alias("_before"))
+            reached, least, push = stored(carriers.join(before, "carrier")), total, 2 * push + 1
+        elif push:
+            push = 0
+        else:
+            least = float("inf")  # rounding alone made it worse; go on from here
     return fitted.select(
         "carrier", "airport", "total_flights", "delayed_flights", "carrier_factor", "airport_factor", "expected",
         (F.col("delayed_flights") - F.col("expected")).alias("excess"),

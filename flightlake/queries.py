@@ -23,7 +23,9 @@ from flightlake.operators import (
     reports,
     revisions,
     star,
+    suggest,
     summaries,
+    trends,
 )
 from pyspark.sql import functions as F
 
@@ -476,3 +478,24 @@ def star_in_declared_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_with_carrier_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.star_with_carrier_versions(spark, _raw(spark, tables_dir), Layout(scratch_path(spark, "versions")))
+
+
+# ---------------------------------------------------------------- repairs, shifts and certainty
+
+
+def suggest_lookup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggest.suggest_lookup_entries(*_silver(spark, tables_dir))
+
+
+def carrier_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.carrier_delay_shifts(summaries.monthly_summary(_raw(spark, tables_dir)))
+
+
+def airports_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct airports over every period, from one stored sketch for each month."""
+    path = scratch_path(spark, "airport-sketches")
+    return trends.airports_in_periods(trends.store_airport_sketches(spark, _clean_rows(spark, tables_dir), path))
+
+
+def carrier_ranking_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.carrier_ranking_certainty(_clean_rows(spark, tables_dir))

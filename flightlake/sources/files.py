@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +16,7 @@ from flightlake.schemas import (
     RAW_SCHEMA,
     STATS_SCHEMA,
 )
+from flightlake.sources.versions import read_version, replace_tables
 
 # Declared schema of each input table, by its table name.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
@@ -58,6 +61,20 @@ def read_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
     )
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Quoted text may hold commas, doubled quotes, backslashes and line breaks; padding is kept."""
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "")
+        .option("emptyValue", "")
+    )
+
+
 def read_delivery_csv(
     spark: SparkSession,
     path: str,
@@ -67,35 +84,57 @@ def read_delivery_csv(
     """Read delivered statistics from CSV files with a header line.
 
     With ``schema`` the declared raw types are applied and no inference pass runs; with
-    ``infer_schema=True`` Spark samples the files for types instead. Padding and tabs
+    ``infer_schema=True`` Spark samples the files for types instead. Padding, tabs and line breaks
     inside values are kept, and both an empty field and an empty quoted string read as NULL.
+    As a record may span lines, a file is read by one task; deliveries are many files.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-    )
+    reader = _csv_reader(spark)
     if infer_schema or schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
 def write_delivery_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header, keeping padding; NULL becomes an empty field."""
+    """Write rows as CSV with a header and quoted values, as they are; NULL and empty text look the same."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("quoteAll", False)
+        .option("quoteAll", True)
+        .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", "")
         .csv(path)
     )
 
 
+def ingest_changed_layouts(
+    spark: SparkSession, paths: list[str], out: str, unreadable: str, schema: T.StructType = STATS_SCHEMA
+) -> DataFrame:
+    """Load CSV deliveries of several layouts into one table at ``out``, and lines that are no record into ``unreadable``.
+
+    Each path holds files of one layout, which their header tells: names count without case and
+    padding, in any order. Declared columns that a layout lacks are NULL, unknown ones are dropped.
+    A line with too few or too many fields, or with text where a number belongs, is kept whole
+    in ``unreadable``, with its ``path``. Returns the table, in its declared columns and types.
+    """
+    types, line = {f.name.lower(): f for f in schema.fields}, "_unreadable"
+    parts = []
+    for path in paths:
+        header = [name.strip().lower() for name in _csv_reader(spark).csv(path).columns]
+        fields = [types[name] if name in types else T.StructField(f"_{i}", T.StringType()) for i, name in enumerate(header)]
+        reader = _csv_reader(spark).option("columnNameOfCorruptRecord", line)
+        rows = reader.schema(T.StructType([*fields, T.StructField(line, T.StringType())])).csv(path)
+        own = {f.name for f in fields}
+        columns = [F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        parts.append(rows.select(*columns, line, F.lit(path).alias("_path")))
+    read = materialize(reduce(DataFrame.unionByName, parts), "layouts")
+    lines = read.where(F.col(line).isNotNull()).select(F.col("_path").alias("path"), F.regexp_replace(line, r"[\r\n]+$", "").alias("line"))
+    replace_tables(spark, {out: read.where(F.col(line).isNull()).select(*schema.names), unreadable: lines})
+    return read_version(spark, out)
+
+
 def overwrite_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` to a Parquet folder, replacing whatever the folder held.
 

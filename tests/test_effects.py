@@ -24,3 +24,11 @@ def test_carrier_without_late_arrivals_has_none_expected(spark):
     found = {(r.carrier, r.airport): r for r in carrier_airport_excess_delay(silver).collect()}
     assert found["B", "X"].expected == found["B", "Y"].expected == 0
     assert found["A", "X"].expected == pytest.approx(10, abs=0.5)
+
+
+def test_a_carrier_never_late_where_others_are_needs_few_passes(spark):
+    # Made-up counts: only A is late at X and only B at Y, so A's part at Y nears nothing without end.
+    rows = [("A", "X", 2000, 1000.0), ("A", "Y", 2000, 0.0), ("B", "Y", 2000, 1000.0)]
+    silver = spark.createDataFrame(rows, "carrier string, airport string, arr_flights int, arr_del15 double")
+    found = {(r.carrier, r.airport): r.expected for r in carrier_airport_excess_delay(silver).collect()}
+    assert found["A", "Y"] <= 1 and found["A", "X"] == pytest.approx(1000, abs=1) and found["B", "Y"] == pytest.approx(1000, abs=1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlake import queries
 from flightlake.plans.layers import silver_tables
 from flightlake.schemas import SILVER_COLUMNS, STAT_COLUMNS
-from flightlake.sources import catalog, files, jdbc
+from flightlake.sources import catalog, files, jdbc, versions
 from tests.fixtures import edge_airports, edge_carriers, edge_raw
 from tests.support import assert_same_rows
 
@@ -27,6 +27,32 @@ def test_csv_round_trip_keeps_padding_and_nulls(spark, workdir):
     assert_same_rows(back.collect(), expected)
 
 
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, workdir):
+    names = ['one\ntwo', 'with "quotes"', '"', "back\\slash\\", '\\"', "comma, and\r\nmore", " padded ", '",\n"']
+    rows = [(2020, i, "AA", name, None, "") for i, name in enumerate(names)]
+    df = spark.createDataFrame(rows, "year int, month int, carrier string, carrier_name string, airport string, airport_name string")
+    files.write_delivery_csv(df, f"{workdir}/csv")
+    back = files.read_delivery_csv(spark, f"{workdir}/csv", schema=df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted((*r[:5], None) for r in rows)
+
+
+def test_changed_layouts_load_into_one_table(spark, workdir):
+    # Made-up deliveries: other orders, spellings and columns, and lines that are no record.
+    texts = {
+        "a": 'ARR_FLIGHTS, Carrier_Name ,note,year\n5.0,"Alpha\n""Air""",x,2001\ntotal\n,,,\n',
+        "b": "year,carrier\n2002,AA\nlate,BB\n2003,CC,extra\n",
+    }
+    for name, text in texts.items():
+        os.makedirs(f"{workdir}/{name}")
+        with open(f"{workdir}/{name}/delivery.csv", "w") as file:
+            file.write(text)
+    found = files.ingest_changed_layouts(spark, [f"{workdir}/{name}" for name in texts], f"{workdir}/out", f"{workdir}/bad")
+    assert found.columns == list(STAT_COLUMNS)
+    rows = {(r.year, r.carrier, r.carrier_name, r.arr_flights) for r in found.collect()}
+    assert rows == {(2001, None, 'Alpha\n"Air"', 5.0), (None, None, None, None), (2002, "AA", None, None)}
+    assert {r.line for r in versions.read_version(spark, f"{workdir}/bad").collect()} == {"total", "late,BB", "2003,CC,extra"}
+
+
 def test_csv_with_inferred_types_keeps_values(spark, workdir):
     raw = edge_raw(spark).select(*STAT_COLUMNS)
     files.write_delivery_csv(raw, f"{workdir}/csv")
