@@ -11,15 +11,18 @@ failure replaces its earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.functions import clean_text, month_start, percentage, valid_month
-from flightlake.operators.revisions import latest_revision_per_key
-from flightlake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from flightlake.operators.revisions import latest_revision_per_key, with_natural_key
+from flightlake.schemas import NATURAL_KEY, RAW_COLUMNS, RAW_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+CORRECTIONS = "_rev.csv"  # how the names of files with corrections end
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -141,6 +144,51 @@ def compact_latest_table(spark: SparkSession, changes: str, snapshot: str) -> Da
     return spark.read.parquet(snapshot)
 
 
+# ---------------------------------------------------------------- corrections and their originals
+
+
+def match_corrections(originals: DataFrame, corrections: DataFrame, most_days: int = 400) -> DataFrame:
+    """Each correction beside every original of its record received before it, by at most ``most_days``, with what it changed.
+
+    Works on stored tables and, with a watermark on ``received_at`` in both, on streams.
+    """
+    own = with_natural_key(originals).select(
+        *(F.col(c).alias(f"_{c}") for c in NATURAL_KEY), F.col("received_at").alias("original_received_at"),
+        F.col("arr_flights").alias("_flights"), F.col("arr_del15").alias("_delayed"), F.col("arr_delay").alias("_minutes"),
+    )
+    new = with_natural_key(corrections).withColumnRenamed("received_at", "correction_received_at")
+    same = [F.col(c) == F.col(f"_{c}") for c in NATURAL_KEY]
+    before = F.col("original_received_at") < F.col("correction_received_at")
+    recent = F.col("correction_received_at") <= F.col("original_received_at") + F.expr(f"INTERVAL {most_days} DAYS")
+    return new.join(own, reduce(Column.__and__, same) & before & recent).select(
+        *NATURAL_KEY, "original_received_at", "correction_received_at",
+        (F.col("arr_flights") - F.col("_flights")).alias("flights_change"),
+        (F.col("arr_del15") - F.col("_delayed")).alias("delayed_change"),
+        (F.col("arr_delay") - F.col("_minutes")).alias("delay_minutes_change"),
+    )
+
+
+def is_correction() -> Column:
+    """Whether a row came in a file of corrections."""
+    return F.col("source_file").endswith(CORRECTIONS)
+
+
+def stream_match_corrections(
+    originals: DataFrame, corrections: DataFrame, out: str, checkpoint: str, most_days: int = 400
+) -> StreamingQuery:
+    """Match corrections to their originals while both stream in; each pair is written once, as it appears.
+
+    Rows equal in all columns count once. Originals stay in the state until no correction can
+    match them any more, so it holds ``most_days`` of rows, however long the stream runs.
+    """
+
+    def once(stream: DataFrame) -> DataFrame:
+        return stream.withWatermark("received_at", "0 seconds").dropDuplicates(list(RAW_COLUMNS))
+
+    matched = match_corrections(once(originals), once(corrections), most_days)
+    return _run(matched.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+
 # ---------------------------------------------------------------- running totals
 
 
