@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.columns import unused
 from flightlake.llm.urls import bloom_filter, possibly_listed
 from flightlake.session import stored
 
 # Which of the next words a seed looks at; the others may have been changed.
 MASKS = ("11111", "111011", "110111")
-# Lighter masks, and the numbers of words to agree on for which the others miss some placements of changed words.
-SHORT_MASKS = {"1111": (5, 6, 10, 11), "10111": (5,), "11011": (5,), "11101": (5,)}
+# Lighter masks, and the numbers of words to agree on for which the others miss some placements of changed
+# words, or all. Items of fewer than five words must agree as a whole.
+SHORT_MASKS = {"1": (1,), "11": (2,), "111": (3,), "1111": (4, 5, 6, 10, 11), "10111": (5,), "11011": (5,), "11101": (5,)}
+# Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 SPAN = max(map(len, MASKS))
 FILTER_BLOCKS = 1 << 16
 
 
 def _words(text: Column) -> Column:
     """Hashes of the lower-cased words; marks and white space between them don't count."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    text = F.coalesce(text, F.lit(""))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
@@ -49,8 +55,8 @@ def find_leaks(
 
     Seeds of five words with gaps, and of four for short items, meet in a join; each hit
     says how an item lies on a document. There, a leak is ``stretch`` words in a row (or the whole item, if it has
-    fewer) of which ``similarity`` or more agree. Items of fewer than five words can't be
-    told from chance and match nothing.
+    fewer) of which ``similarity`` or more agree. So an item of one common word is found wherever
+    that word stands; leave such items out of ``benchmark`` if that isn't meant.
 
     Returns one row for each document and item: the ids, ``matched_words`` (at the best
     place) and ``item_words``. Null ids are values like any other; null and empty texts never
@@ -108,7 +114,11 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
-    keyed = docs.withColumn("_leak", F.xxhash64(id_col, text_col))
-    leaks = find_leaks(keyed, benchmark, "_leak", text_col)
-    return keyed.join(leaks.select("_leak").distinct(), "_leak", "left_anti").select(*docs.columns)
+    """``docs`` without those that hold a benchmark passage.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty benchmark takes nothing out.
+    """
+    key = unused(docs, "_leak")
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    leaks = find_leaks(keyed, benchmark, key, text_col)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)

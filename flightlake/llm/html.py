@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ STOP_WORDS = frozenset(
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*(?:>|\Z))""", re.S
 )
-UNSEEN = frozenset("script style head title template noscript iframe object svg math textarea select option button canvas".split())
+UNSEEN = frozenset("script style head title template noscript iframe object svg math textarea select datalist button canvas".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -33,6 +34,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 FURNITURE = frozenset("nav aside footer menu dialog".split())
 MAIN = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ANCHOR = re.compile(r"<(/?)a(?=[\s>/])", re.I)
 # Words that name furniture: tools have no long text of their own, the others may. A name counts if all its words
 # are such words or say nothing about the content, so "search-box" does but "search-and-replace" doesn't.
 TOOL_WORDS = re.compile(r"breadcrumbs?|captcha|login|menu|nav[a-z]*|pagination|search|share|sharing|social|toolbar")
@@ -40,6 +42,8 @@ TEXT_WORDS = re.compile(
     r"ads?|advert[a-z]*|banner|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|masthead|modal|newsletter|"
     r"notice|popup|promo(?:s|tions?|ted)?|related|replies|sidebar|sponsor[a-z]*|subscribe|widgets?"
 )
+# One of these is enough, whatever else a name says.
+TELLING_WORDS = re.compile(r"ads?|advert[a-z]*|comments?|comment(?:list|section|thread|box|area|s?wrap)|consent|disqus|gdpr|notice|promo|sponsor[a-z]*")
 PLAIN_WORDS = re.compile(
     r"[0-9x]*|area|articles|bar|block|body|bottom|box|buttons?|container|form|global|icons|inner|items?|left|links|list|main|outer|"
     r"overlay|page|panel|posts|primary|right|secondary|section|site|slot|stories|top|unit|wrap|wrapper"
@@ -73,7 +77,9 @@ def _named(attributes: str) -> str | None:
     kinds = set()
     for name in {name for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").lower().split()}:
         words = [w for w in re.split(r"[-_:]+", name) if not PLAIN_WORDS.fullmatch(w)]
-        if words and all(TOOL_WORDS.fullmatch(w) or TEXT_WORDS.fullmatch(w) for w in words):
+        if any(TELLING_WORDS.fullmatch(w) for w in words):
+            kinds.add("text")
+        elif words and all(TOOL_WORDS.fullmatch(w) or TEXT_WORDS.fullmatch(w) for w in words):
             kinds.add("tool" if all(TOOL_WORDS.fullmatch(w) for w in words) else "text")
     return max(kinds, default=None)
 
@@ -90,6 +96,15 @@ def _kind(name: str, attributes: str, inside: bool) -> str | None:
     return "form" if name == "form" else _named(attributes) if named else None
 
 
+def _covering(spans: list[tuple[int, int]], size: int) -> list[int]:
+    """How many of the spans each of ``size`` places lies in."""
+    change = [0] * (size + 1)
+    for first, stop in spans:
+        change[first] += 1
+        change[stop] -= 1
+    return list(accumulate(change[:size]))
+
+
 def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
     """The page's blocks of text in order, character references decoded and white space made single, and its wrappers."""
     blocks: list[Block] = []
@@ -97,21 +112,24 @@ def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
     titles: list[int] = []  # the blocks that headings of the first level begin
     parts: list[str] = []
     linked: list[str] = []
-    # Open elements that matter: name, depth of nested elements of that name, first block, kind.
-    open_: list[list] = []
-    in_link, at, end = 0, 0, len(html)
+    # Open elements that matter, by name, each with the number of nested elements of that name, its first block and kind.
+    open_: dict[str, list[list]] = {}
+    mains = 0  # open article and main elements
+    furniture: list[tuple[int, int]] = []
+    unclosed: set[str] = set()  # unseen elements that no end tag follows any more
+    link, at, end = "", 0, len(html)  # a link is open until it is closed, or else until its block ends
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             links = len(" ".join(unescape("".join(linked)).split()))
-            blocks.append(Block(text, links, any(o[3] == "main" for o in open_), False))
+            blocks.append(Block(text, links, mains > 0, False))
         parts.clear()
         linked.clear()
 
     def add(text: str) -> None:
         parts.append(text)
-        if in_link:
+        if link:
             linked.append(text)
 
     def wrap(kind: str, first: int, stop: int) -> None:
@@ -119,6 +137,17 @@ def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
             title = bisect_left(titles, first)
             wrappers.append(Wrapper(kind, first, stop, title < len(titles) and titles[title] < stop))
 
+    def end_element(name: str, first: int, kind: str, stop: int) -> None:
+        nonlocal mains
+        open_[name].pop()
+        if not open_[name]:
+            del open_[name]
+        mains -= kind == "main"
+        if kind == "furniture":
+            furniture.append((first, stop))
+        elif kind != "main":
+            wrap(kind, first, stop)
+
     while at < end:
         tag = MARKUP.search(html, at)
         if tag is None:
@@ -131,48 +160,44 @@ def blocks_of(html: str) -> tuple[list[Block], list[Wrapper]]:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
         if name in UNSEEN:
-            if not closing and not tag[0].endswith("/>"):
+            if not closing and not tag[0].endswith("/>") and name not in unclosed:
                 stop = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
                 at = stop.end() if stop else end if name in ("script", "style") else at
+                if not stop:
+                    unclosed.add(name)
             continue
-        if name == "a":
-            in_link = 0 if closing else 1
+        if name == "option":  # holds text only, and its end tag may be left out
+            following = at if closing else html.find("<", at)
+            at = following if following >= 0 else end
+        elif name == "a":
+            following = None if closing else ANCHOR.search(html, at)
+            link = "" if closing else "closed" if following and following[1] else "open"
         elif name in SPACES:
             add(" ")
         elif name in BLOCKS:
             close_block()
-            in_link = 0
+            link = "" if link == "open" else link
             if name == "h1" and not closing:
                 titles.append(len(blocks))
-        kind = None if closing or name in VOID else _kind(name, tag[3], any(o[3] == "main" for o in open_))
+        kind = None if closing or name in VOID else _kind(name, tag[3], mains > 0)
         if kind:
             close_block()
-            open_.append([name, 1, len(blocks), kind])
-            continue
-        same = next((o for o in reversed(open_) if o[0] == name), None)
-        if same and name not in VOID:
-            same[1] += -1 if closing else 1
-            if same[1] == 0:
+            open_.setdefault(name, []).append([1, len(blocks), kind])
+            mains += kind == "main"
+        elif name in open_ and name not in VOID:
+            same = open_[name][-1]
+            same[0] += -1 if closing else 1
+            if same[0] == 0:
                 close_block()
-                open_.remove(same)
-                if same[3] == "furniture":
-                    for block in blocks[same[2] :]:
-                        block.furniture = True
-                elif same[3] != "main":
-                    wrap(same[3], same[2], len(blocks))
+                end_element(name, *same[1:], len(blocks))
     close_block()
-    for name, _, first, kind in open_:  # never closed: it says something about its first block only
-        if kind == "furniture":
-            for block in blocks[first : first + 1]:
-                block.furniture = True
-        elif kind != "main":
-            wrap(kind, first, min(first + 1, len(blocks)))
-    change = [0] * (len(blocks) + 1)
-    for w in wrappers:
-        change[w.first] += 1
-        change[w.end] -= 1
-    for block, n in zip(blocks, accumulate(change)):
-        block.wrappers = n
+    for name, others in list(open_.items()):  # never closed: it says something about its first block only
+        for _, first, kind in list(others):
+            end_element(name, first, kind, min(first + 1, len(blocks)))
+    for i, n in enumerate(_covering(furniture, len(blocks))):
+        blocks[i].furniture = n > 0
+    for i, n in enumerate(_covering([(w.first, w.end) for w in wrappers], len(blocks))):
+        blocks[i].wrappers = n
     return blocks, wrappers
 
 
@@ -203,23 +228,23 @@ def unwrap(blocks: list[Block], wrappers: list[Wrapper], labels: list[bool | Non
     beside it. The same goes for others if they also hold the page's title, or all of its main text.
     Beside forms and others, short texts in an article count too: an ad can be longer than a short article.
     """
-    sizes = [len(b.text) if label or (b.main and label is None) else 0 for b, label in zip(blocks, labels)]
-    before = [0, *accumulate(sizes)]
-    free = sum(size for size, b in zip(sizes, blocks) if not b.wrappers)
+    sizes = np.array([len(b.text) if label or (b.main and label is None) else 0 for b, label in zip(blocks, labels)], np.int64)
+    around = np.array([b.wrappers for b in blocks], np.int64)
+    before, mains = [0, *accumulate(sizes.tolist())], [0, *accumulate(label is True for label in labels)]
+    free = int(sizes[around == 0].sum())
     # Large ones first, so that a small notice is measured against the story.
     for w in sorted(wrappers, key=lambda w: (w.kind != "tool", before[w.first] - before[w.end], w.first - w.end)):
         held = before[w.end] - before[w.first]
         if w.kind == "tool":
-            text = True in labels[w.first : w.end]
+            text = mains[w.end] > mains[w.first]
         else:
             text = held > free and (w.kind == "form" or w.titled or not free)
         if text:
-            for i in range(w.first, w.end):
-                blocks[i].wrappers -= 1
-                free += 0 if blocks[i].wrappers else sizes[i]
-    for i, block in enumerate(blocks):
-        if block.wrappers:
-            block.furniture, labels[i] = True, False
+            inside = around[w.first : w.end]
+            inside -= 1
+            free += int(sizes[w.first : w.end][inside == 0].sum())
+    for i in np.flatnonzero(around).tolist():
+        blocks[i].furniture, labels[i] = True, False
 
 
 def main_text(html: str | None) -> str:

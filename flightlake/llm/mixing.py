@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.session import stored
 
+RESULTS = ("mix_size", "mix_source_size", "mix_target", "mix_taken")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -76,25 +77,27 @@ def mix_sources(
 
     Sources in order of code point, null last, get ``weights`` in turn. A target is at most
     ``most`` times its source's size; the rest goes to the other sources by weight. Blocks of
-    ``block`` words are given to the sources by highest quotient, then within each source to
-    ``shards`` shards of its documents. In a shard the documents lie in an order drawn from
+    ``block`` words (fewer in a corpus of under a thousand blocks) are given to the sources by highest
+    quotient, then within each source to ``shards`` shards of its documents. In a shard the documents lie in an order drawn from
     ``seed``, and its quota of blocks is read off from the start, beginning anew after the last.
 
     Returns ``docs`` with ``mix_size`` (words in the text; null: 0), ``mix_source_size``,
     ``mix_target`` (its source's) and ``mix_taken`` (words that the mix takes of this row, repeats
     counted, at most ``most`` times its size, rounded up). Texts without words are never taken.
-    Repeated rows count as so many documents. One row for each source comes to the driver;
-    a source that holds a third of all rows is spread over all its shards.
+    Columns of these names are replaced. Repeated rows count as so many documents. One row for each
+    source comes to the driver; a source that holds a third of all rows is spread over all its shards.
     """
-    source = F.col(source_col).cast("string")
-    sized = docs.withColumns({"mix_size": word_count(F.col(text_col)), "mix_draw": F.xxhash64(F.lit(seed), F.col(id_col))})
-    sized = sized.withColumns({"mix_shard": F.pmod("mix_draw", F.lit(shards)), "mix_source": source})
+    sized = docs.select(
+        F.struct("*").alias("mix_row"), F.col(id_col).alias("mix_id"), word_count(F.col(text_col)).alias("mix_size"),
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("mix_draw"), F.col(source_col).cast("string").alias("mix_source"),
+    ).withColumn("mix_shard", F.pmod("mix_draw", F.lit(shards)))
     held = stored(sized.groupBy("mix_source", "mix_shard").agg(F.sum("mix_size").alias("words")))
     sources = sorted(
         ((r[0], r[1]) for r in held.groupBy("mix_source").agg(F.sum("words")).collect()), key=lambda r: (r[0] is None, r[0] or "")
     )
     sizes = [words for _, words in sources]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
+    block = max(1, min(block, int(sum(targets) / 1000)))
     quotas = apportion(
         np.array(targets), round(sum(targets) / block), np.array([math.ceil(most * s / block) for s in sizes])
     )
@@ -122,7 +125,7 @@ def mix_sources(
     shares = shares.withColumnsRenamed({"words": "mix_words", "quota": "mix_quota"})
     if len(sources) * shards <= 100_000:  # rows of 60 bytes
         shares = F.broadcast(shares)
-    order = Window.partitionBy("mix_source", "mix_shard").orderBy("mix_draw", id_col, "mix_size")
+    order = Window.partitionBy("mix_source", "mix_shard").orderBy("mix_draw", "mix_id", "mix_size")
     end = F.sum("mix_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     read = F.least(F.col("mix_quota") * block, F.ceil(F.col("mix_words") * most))
     start = F.col("mix_end") - F.col("mix_size")
@@ -133,17 +136,20 @@ def mix_sources(
         sized.join(shares, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_shard") == F.col("plan_shard")))
         .withColumn("mix_end", end)
         .withColumn("mix_taken", taken.cast("long"))
-        .select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_taken")
+        .select(*(F.col("mix_row")[name].alias(name) for name in docs.columns if name.lower() not in RESULTS), *RESULTS)
     )
 
 
-def mixed_documents(docs: DataFrame, seed: int = 42, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, seed: int = 42, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken.
 
     A document taken in part stays whole with a chance equal to that part, so that the words
-    of a source still add up to its target.
+    of a source still add up to its target. Null and empty texts are never taken.
     """
-    mixed = mix_sources(docs, seed=seed, id_col=id_col, **options)
-    chance = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed), F.lit("part")), 11) / F.lit(float(1 << 53))
+    names = {name: f"document.`{column}`" for name, column in (("id_col", id_col), ("text_col", text_col), ("source_col", source_col))}
+    mixed = mix_sources(docs.select(F.struct("*").alias("document")), seed=seed, **names, **options)
+    chance = F.shiftrightunsigned(F.xxhash64(F.col(names["id_col"]), F.lit(seed), F.lit("part")), 11) / F.lit(float(1 << 53))
     copies = F.floor(F.col("mix_taken") / F.greatest("mix_size", F.lit(1)) + chance).cast("int")
-    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), copies))).select("document.*")

@@ -7,14 +7,20 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.llm.columns import unused
 from flightlake.session import stored
 
-LOW = 0xFFFFFFFF
+LOW, DRAWN = 0xFFFFFFFF, 0xFFFF
 
 
 def order_key(doc_id: Column, text: Column) -> Column:
-    """Equal texts lie side by side (upper half), and a large group of them can still be cut (lower half)."""
-    return F.xxhash64(text).bitwiseAND(F.lit(~LOW)).bitwiseOR(F.xxhash64(doc_id, text).bitwiseAND(F.lit(LOW)))
+    """Equal texts lie side by side (upper half), and a large group of them can still be cut (lower half).
+
+    The last 16 bits are drawn anew for every row, so that copies of one row can be cut too.
+    """
+    own = F.xxhash64(doc_id, text).bitwiseAND(F.lit(LOW & ~DRAWN))
+    drawn = F.floor(F.rand(42) * (DRAWN + 1)).cast("long")
+    return F.xxhash64(text).bitwiseAND(F.lit(~LOW)).bitwiseOR(own).bitwiseOR(drawn)
 
 
 def range_of(key: Column, splitters: list[int]) -> Column:
@@ -98,7 +104,11 @@ def assign_shards(
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and the row's ``shard`` (which replaces a column of that name), without moving a text."""
+    """All columns of ``docs`` and the row's ``shard`` (which replaces a column of that name), without moving a text.
+
+    Null and empty texts count one byte. Copies of one row fall on both sides of a cut in due proportion.
+    """
     _, cuts = assign_shards(docs, shards, id_col, text_col)
-    key = order_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
-    return docs.withColumn("shard", range_of(key, cuts))
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, order_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
+    return keyed.withColumn("shard", range_of(F.col(key), cuts)).drop(key)

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.columns import unused
 from flightlake.session import stored
 
 GENERATOR = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, of the binary Golay code (23, 12, 7)
@@ -158,14 +159,15 @@ def drop_near_duplicates(
 
     Of rows that share this id too, one stays. Rows without an id stay only if no row of their group has one.
     """
-    marked = with_fingerprints(docs, shingle, text_col, "_print")
-    prints = stored(marked.select(F.col(id_col), F.col("_print").alias("fingerprint")))
+    own, first_print, first_id = unused(docs, "_print"), unused(docs, "_first"), unused(docs, "_id")
+    marked = with_fingerprints(docs, shingle, text_col, own)
+    prints = stored(marked.select(F.col(id_col).alias("_doc"), F.col(own).alias("fingerprint")))
     first = (
-        prints.join(group_ids(prints, most_bits, id_col), "fingerprint")
-        .where(F.col(id_col).eqNullSafe(F.col("component_id")))
+        prints.join(group_ids(prints, most_bits, "_doc"), "fingerprint")
+        .where(F.col("_doc").eqNullSafe(F.col("component_id")))
         .groupBy("root")
-        .agg(F.min("fingerprint").alias("_first"), F.min("component_id").alias("_id"))
-        .select("_first", "_id")
+        .agg(F.min("fingerprint").alias(first_print), F.min("component_id").alias(first_id))
+        .select(first_print, first_id)
     )
-    chosen = marked.join(first, (F.col("_print") == F.col("_first")) & F.col(id_col).eqNullSafe(F.col("_id")))
-    return chosen.dropDuplicates(["_first"]).select(*docs.columns)
+    chosen = marked.join(first, (F.col(own) == F.col(first_print)) & F.col(id_col).eqNullSafe(F.col(first_id)))
+    return chosen.dropDuplicates([first_print]).select(*docs.columns)

@@ -123,5 +123,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more."""
+    """``docs`` without those that score ``threshold`` or more.
+
+    Null and empty texts stay unless most documents are toxic; repeated rows stay or go together.
+    """
     return score_toxicity(docs, model, text_col, "_tox_").where(F.col("_tox_score") < threshold).select(*docs.columns)

@@ -7,7 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.session import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+FEW = 100_000  # verdicts, of some hundred bytes, that go to all tasks at once
+SPREAD = 32  # parts of a host's pages where there are more
 WORDS = 4  # 64-bit words in a filter block; a key sets two bits in each
 
 
@@ -100,12 +104,18 @@ def judge_urls(
         )
     )
     bloom = bloom_filter(listed, "rule", blocks)
-    verdicts = (
+    verdicts = stored(
         possibly_listed(asked, "rule", bloom, blocks)
         .join(listed.select("rule", "verdict", F.length("rule_host").alias("host_length")), "rule")
         .groupBy("host", "start")
         .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length")).alias("best"))
     )
-    return parts.join(verdicts, ["host", "start"], "left").select(
+    if verdicts.count() <= FEW:
+        judged = parts.join(F.broadcast(verdicts), ["host", "start"], "left")
+    else:
+        everywhere = verdicts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<long>")))
+        spread = parts.withColumn("part", F.pmod(F.xxhash64(id_col, "path"), F.lit(SPREAD)))
+        judged = spread.join(everywhere, ["host", "start", "part"], "left")
+    return judged.select(
         id_col, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
     )
