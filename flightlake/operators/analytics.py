@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlake.functions import percentage, ratio, valid_month
 from flightlake.operators.reports import rate_columns
 from flightlake.schemas import CAUSE_MINUTES, CAUSES
+from flightlake.session import stored
 
 
 def delay_rate_by_carrier_year(facts: DataFrame) -> DataFrame:
@@ -236,10 +237,10 @@ def cancellation_spikes(facts: DataFrame, min_months: int = 12, threshold: float
 def airport_delay_shrunk_rate(facts: DataFrame) -> DataFrame:
     """Per airport rate shrunk toward the overall rate (beta-binomial, method of moments).
 
-    The overall mean m, the flight-weighted variance v and the prior strength s are one
-    global aggregate over the per-airport rows.
+    The overall mean m, the flight-weighted variance v and the prior strength s are
+    aggregates over the per-airport rows, which are stored first.
     """
-    per = (
+    per = stored(
         facts.groupBy("airport")
         .agg(F.sum("arr_flights").cast("long").alias("flights"), F.sum("arr_del15").cast("long").alias("delayed"))
         .filter(F.col("flights") > 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import percentage, ratio
 from flightlake.schemas import CAUSE_MINUTES, CAUSES
-from flightlake.session import materialize
+from flightlake.session import materialize, stored
 
 
 def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: int = 2000) -> DataFrame:
@@ -22,11 +22,12 @@ def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: i
     the month (flight-weighted mean over training years of month rate minus year rate).
     Carriers without history use the all-carrier level and offsets. Clipped to 0-100.
     """
-    train = facts.filter(F.col("year").between(first_year, target_year - 1) & F.col("month").between(1, 12))
-    monthly = train.groupBy("carrier", "year", "month").agg(
-        F.sum("arr_del15").alias("_d"), F.sum("arr_flights").alias("_n")
+    sums = [F.sum("_d").alias("_yd"), F.sum("_n").alias("_yn")]
+    counts = stored(
+        facts.groupBy("carrier", "year", "month").agg(F.sum("arr_del15").alias("_d"), F.sum("arr_flights").alias("_n"))
     )
-    yearly = train.groupBy("carrier", "year").agg(F.sum("arr_del15").alias("_yd"), F.sum("arr_flights").alias("_yn"))
+    monthly = counts.filter(F.col("year").between(first_year, target_year - 1) & F.col("month").between(1, 12))
+    yearly = monthly.groupBy("carrier", "year").agg(*sums)
     gap = (
         monthly.join(yearly, ["carrier", "year"])
         .withColumn("_gap", percentage("_d", "_n") - percentage("_yd", "_yn"))
@@ -40,8 +41,8 @@ def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: i
         .groupBy("carrier")
         .agg(F.max_by(percentage("_yd", "_yn"), "year").alias("_level"))
     )
-    all_monthly = train.groupBy("year", "month").agg(F.sum("arr_del15").alias("_d"), F.sum("arr_flights").alias("_n"))
-    all_yearly = train.groupBy("year").agg(F.sum("arr_del15").alias("_yd"), F.sum("arr_flights").alias("_yn"))
+    all_monthly = monthly.groupBy("year", "month").agg(F.sum("_d").alias("_d"), F.sum("_n").alias("_n"))
+    all_yearly = monthly.groupBy("year").agg(*sums)
     all_season = (
         all_monthly.join(all_yearly, "year")
         .withColumn("_gap", percentage("_d", "_n") - percentage("_yd", "_yn"))
@@ -54,11 +55,9 @@ def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: i
     )
     all_level = all_level_row["l"] if all_level_row else None
 
-    target = facts.filter(F.col("year") == target_year)
-    actual = (
-        target.filter(F.col("month").between(1, 12))
-        .groupBy("carrier", "month")
-        .agg(percentage(F.sum("arr_del15"), F.sum("arr_flights")).alias("actual_percentage"))
+    target = counts.filter(F.col("year") == target_year)
+    actual = target.filter(F.col("month").between(1, 12)).select(
+        "carrier", "month", percentage("_d", "_n").alias("actual_percentage")
     )
     grid = target.select("carrier").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     raw = (

@@ -51,11 +51,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage: later actions read the stored rows instead of recomputing them,
-    and a lost executor costs a re-read, never a different answer.
+    and a lost executor costs a re-read, never a different answer. The table is deleted
+    when the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlake.functions import clean_text, month_start, percentage, valid_month
 from flightlake.operators.revisions import latest_revision_per_key, with_natural_key
 from flightlake.schemas import NATURAL_KEY, RAW_COLUMNS, RAW_SCHEMA
+from flightlake.sources.months import read_months, upsert_months
 
 BATCH_COLUMN = "batch_id"
 CORRECTIONS = "_rev.csv"  # how the names of files with corrections end
@@ -119,29 +120,23 @@ def read_routed(spark: SparkSession, out: str, table: str) -> DataFrame:
 # ---------------------------------------------------------------- latest version upsert
 
 
-def stream_latest_revision_upsert(stream: DataFrame, changes: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each delivery's latest version per natural key into a merge-on-read table.
+def stream_latest_revision_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Upsert each delivery into a stored table with one row per natural key, its latest version.
 
-    Every batch stores only its own latest row per key; ``read_latest_table`` keeps, per
-    key, the row with the latest received_at (then greatest source_file), so an older
-    version can never replace a newer one, whatever order batches arrive in.
+    A row replaces the stored one only if its received_at is later, or equal with a greater
+    source_file, so an older version never replaces a newer one, whatever order batches arrive in.
+    A batch rewrites only the months it touches. ``table`` and ``checkpoint`` belong together.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_revision_per_key(batch).write.mode("overwrite").parquet(f"{changes}/{BATCH_COLUMN}={batch_id}")
+        upsert_months(batch, batch_id, table, RAW_SCHEMA, latest_revision_per_key)
 
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
-def read_latest_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The upserted table: one row per natural key, its newest stored version."""
-    return latest_revision_per_key(read_batches(spark, changes, list(RAW_COLUMNS)))
-
-
-def compact_latest_table(spark: SparkSession, changes: str, snapshot: str) -> DataFrame:
-    """Write the current table as one snapshot folder, for readers that should not merge on read."""
-    read_latest_table(spark, changes).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
+    """The upserted table as the last complete batch left it."""
+    return read_months(spark, table, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- corrections and their originals
