@@ -30,13 +30,8 @@ def latest_revision_per_key(raw: DataFrame) -> DataFrame:
     """One row per natural key: the latest received_at, ties to the greatest source_file."""
     keyed = with_natural_key(raw)
     rest = [c for c in RAW_COLUMNS if c not in NATURAL_KEY and c not in ("received_at", "source_file")]
-    version = F.struct(
-        F.col("received_at").alias("received_at"),
-        F.col("source_file").alias("source_file"),
-        *[F.col(c).alias(c) for c in rest],
-    )
-    latest = keyed.groupBy(*NATURAL_KEY).agg(F.max(version).alias("_v"))
-    return latest.select(*[F.col(c) if c in NATURAL_KEY else F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS])
+    latest = keyed.groupBy(*NATURAL_KEY).agg(F.max(F.struct("received_at", "source_file", *rest)).alias("_v"))
+    return latest.select(*NATURAL_KEY, "_v.*").select(*RAW_COLUMNS)
 
 
 def revision_audit(raw: DataFrame) -> DataFrame:

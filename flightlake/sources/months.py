@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
@@ -55,7 +56,7 @@ def upsert_months(
         held = _read(spark, table, schema, batch_id - 1, "{" + ",".join(months) + "}")
         merged = merge(held.unionByName(dated.select(*schema.names)))
         (
-            merged.selectExpr("*", f"{batch_id}L as {BATCH}")
+            merged.withColumn(BATCH, F.lit(batch_id))
             .write.partitionBy("year", "month", BATCH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
         )
     _complete(spark, table, batch_id)
