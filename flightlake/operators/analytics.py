@@ -286,8 +286,8 @@ def approx_delay_per_flight_quantiles(facts: DataFrame, accuracy: int = 10_000)
     )
 
 
-def sampled_delay_rate_by_carrier(facts: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
-    """Delay percentage per carrier estimated from a Bernoulli sample of its rows."""
+def sampled_delay_rate_by_carrier(facts: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Delay percentage per carrier estimated from a Bernoulli sample of its rows; one seed draws one sample."""
     sample = facts.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("sample_rows"),

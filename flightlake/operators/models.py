@@ -76,13 +76,6 @@ def delay_rate_forecast(facts: DataFrame, target_year: int = 2024, first_year: i
     )
 
 
-def _weighted_effect(rows: DataFrame, key: str, name: str, shrink: float) -> DataFrame:
-    """Flight-weighted mean residual per ``key``, shrunk toward 0 by ``shrink`` flights."""
-    return rows.groupBy(key).agg(
-        (F.sum(F.col("_w") * F.col("_r")) / (F.sum("_w") + F.lit(shrink))).alias(name)
-    )
-
-
 def delay_rate_model(
     facts: DataFrame, test_year: int = 2024, rounds: int = 4, shrink: float = 500.0
 ) -> DataFrame:
@@ -90,19 +83,16 @@ def delay_rate_model(
 
     An additive model rate = mu + carrier + airport + month, fitted by backfitting
     flight-weighted mean residuals with shrinkage toward zero for thinly flown keys.
-    Unseen keys contribute 0. Predictions are clipped to [0, 1].
+    The sums per carrier, airport and month hold all that the fit needs, so it reads the
+    training rows once. Rows without a count of late arrivals are not learned from. Unseen
+    keys contribute 0. Predictions are clipped to [0, 1].
     """
-    rows = facts.filter(F.col("arr_flights") > 0).select(
-        "year", "month", "carrier", "airport", "arr_flights",
-        ratio("arr_del15", "arr_flights").alias("_y"), F.col("arr_flights").cast("double").alias("_w"),
-    )
-    train = materialize(rows.filter(F.col("year") < test_year), "training-rows")
-    mu = train.agg(ratio(F.sum(F.col("_w") * F.col("_y")), F.sum("_w")).alias("mu")).first()["mu"] or 0.0
-    effects = {
-        "carrier": train.select("carrier").distinct().withColumn("_e_carrier", F.lit(0.0)),
-        "airport": train.select("airport").distinct().withColumn("_e_airport", F.lit(0.0)),
-        "month": train.select("month").distinct().withColumn("_e_month", F.lit(0.0)),
-    }
+    rows = facts.filter(F.col("arr_flights") > 0)
+    known = rows.filter((F.col("year") < test_year) & F.col("arr_del15").isNotNull())
+    sums = (F.sum("arr_flights").cast("double").alias("_flights"), F.sum("arr_del15").cast("double").alias("_late"))
+    train = materialize(known.groupBy("carrier", "airport", "month").agg(*sums), "training-sums")
+    mu = train.agg(ratio(F.sum("_late"), F.sum("_flights")).alias("mu")).first()["mu"] or 0.0
+    effects = {key: train.select(key).distinct().withColumn(f"_e_{key}", F.lit(0.0)) for key in ("carrier", "airport", "month")}
 
     def with_effects(df: DataFrame) -> DataFrame:
         out = df
@@ -111,13 +101,11 @@ def delay_rate_model(
         return out.fillna(0.0, subset=[f"_e_{k}" for k in effects])
 
     for _ in range(rounds):
-        for key in ("carrier", "airport", "month"):
-            scored = with_effects(train)
-            others = [F.col(f"_e_{k}") for k in effects if k != key]
-            resid = F.col("_y") - F.lit(mu) - others[0] - others[1]
-            effects[key] = materialize(
-                _weighted_effect(scored.withColumn("_r", resid), key, f"_e_{key}", shrink), f"effect-{key}"
-            )
+        for key in effects:
+            others = sum((F.col(f"_e_{k}") for k in effects if k != key), F.lit(mu))
+            residual = F.sum(F.col("_late") - F.col("_flights") * others)
+            effect = (residual / (F.sum("_flights") + F.lit(shrink))).alias(f"_e_{key}")
+            effects[key] = materialize(with_effects(train).groupBy(key).agg(effect), f"effect-{key}")
 
     test = rows.filter(F.col("year") == test_year)
     pred = F.lit(mu) + F.col("_e_carrier") + F.col("_e_airport") + F.col("_e_month")
@@ -127,7 +115,7 @@ def delay_rate_model(
         "carrier",
         "airport",
         F.col("arr_flights").cast("int"),
-        F.col("_y").alias("actual_rate"),
+        ratio("arr_del15", "arr_flights").alias("actual_rate"),
         F.least(F.greatest(pred, F.lit(0.0)), F.lit(1.0)).alias("predicted_rate"),
     )
 

@@ -78,9 +78,9 @@ def carrier_report_as_of(raw: DataFrame) -> DataFrame:
     change = {c: F.col(c) - F.lag(c, 1, 0).over(earlier) for c in ("total_flights", "delayed_flights")}
     changes = versions.withColumns(change).groupBy("carrier", "year", "as_of_year").agg(*(F.sum(c).alias(c) for c in change))
 
-    years = dated.select(F.col("as_of_year").alias("_year")).distinct()
+    years = dated.select(F.col("as_of_year").alias("_year")).distinct()  # one row a year, whatever the table's size
     first = changes.groupBy("carrier", "year").agg(F.min("as_of_year").alias("_first"))
-    listed = first.join(years, F.col("_year") >= F.col("_first")).select("carrier", "year", F.col("_year").alias("as_of_year"))
+    listed = first.join(F.broadcast(years), F.col("_year") >= F.col("_first")).select("carrier", "year", F.col("_year").alias("as_of_year"))
     so_far = Window.partitionBy("carrier", "year").orderBy("as_of_year")
     report = listed.join(changes, ["carrier", "year", "as_of_year"], "left").select(
         "as_of_year", "carrier", "year", *(F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in change)

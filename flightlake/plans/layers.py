@@ -124,20 +124,6 @@ def silver_clean(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_layer(spark, layout, "silver", "cleaned_dataset").select(*SILVER_COLUMNS)
 
 
-def withdraw_delivery(spark: SparkSession, layout: Layout, source_file: str) -> DataFrame:
-    """Take one delivery out of bronze and clean silver anew, as if it had never arrived.
-
-    A row that another delivery brought too stays, and so do the other versions of a record
-    that this one corrected. Withdrawing it again changes nothing. Returns silver read back.
-    """
-    raw = read_layer(spark, layout, "bronze", "raw_dataset")
-    kept = raw.filter(~F.col("source_file").eqNullSafe(source_file))
-    replace_tables(spark, {layout.path("bronze", "raw_dataset"): kept})
-    silver = clean_statistics(read_layer(spark, layout, "bronze", "raw_dataset"))
-    replace_tables(spark, {layout.path("silver", "cleaned_dataset"): silver})
-    return read_layer(spark, layout, "silver", "cleaned_dataset").select(*SILVER_COLUMNS)
-
-
 # ---------------------------------------------------------------- gold
 
 

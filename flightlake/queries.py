@@ -209,9 +209,9 @@ def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, carriers, airports = _silver(spark, tables_dir)
-    enriched = enrich.enriched_rows(silver, carriers, airports)
+    members = materialize(enrich.enriched_rows(silver, carriers, airports).select(*layers.MEMBER_COLUMNS).distinct(), "members")
     return checks.check_unique_keys(
-        silver, carriers, airports, star.build_dim_carrier(enriched), star.build_dim_airport(enriched)
+        members, carriers, airports, star.build_dim_carrier(members), star.build_dim_airport(members)
     )
 
 

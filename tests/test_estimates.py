@@ -50,21 +50,24 @@ def test_quantiles_within_rank_bound(spark, sf_dir):
             assert below <= q * n + 0.01 * n + 1e-9 and at_most >= q * n - 0.01 * n - 1e-9
 
 
-def test_sampled_rate_within_bound(spark, big_dir):
+def test_sampled_rate_is_off_by_no_more_than_chance(spark, big_dir):
     got = {r.carrier: r for r in queries.sampled_delay_rate_by_carrier(spark, big_dir).collect()}
+    assert got == {r.carrier: r for r in queries.sampled_delay_rate_by_carrier(spark, big_dir).collect()}
+    # The standard error of a ratio over a sample of a tenth of the rows: sqrt(0.9 / 0.1 * squared residuals) / flights.
     _, exact = duck_rows(
         _facts_sql(
-            "SELECT carrier, count(*), 100.0 * sum(arr_del15) / NULLIF(sum(arr_flights), 0) FROM facts GROUP BY carrier"
+            """SELECT carrier, count(*), 100.0 * any_value(rate),
+                   100.0 * sqrt(9 * sum((coalesce(arr_del15, 0) - rate * arr_flights) ** 2)) / sum(arr_flights)
+               FROM (SELECT *, sum(arr_del15) OVER c / sum(arr_flights) OVER c AS rate FROM facts WINDOW c AS (PARTITION BY carrier))
+               GROUP BY carrier"""
         ),
         big_dir,
     )
-    checked = 0
-    for carrier, rows, pct in exact:
-        if rows >= 2000:
-            checked += 1
-            assert abs(got[carrier].est_delay_percentage - pct) <= 0.1 * pct
-            assert 0.05 * rows < got[carrier].sample_rows < 0.15 * rows
-    assert checked > 0
+    large = [row for row in exact if row[1] >= 2000]
+    assert large
+    for carrier, rows, rate, error in large:
+        assert abs(got[carrier].est_delay_percentage - rate) <= 4 * error
+        assert abs(got[carrier].sample_rows - 0.1 * rows) <= 5 * (0.09 * rows) ** 0.5
 
 
 def test_components_match_union_find(spark, sf_dir):

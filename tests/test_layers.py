@@ -107,18 +107,6 @@ def test_stop_while_writing_gold_keeps_earlier_tables_and_ids(spark, workdir, st
     assert sorted(tuple(r) for r in layers.read_gold(spark, layout).dim_carrier.na.fill("").collect()) == before
 
 
-def test_withdrawn_delivery_leaves_no_trace(spark, workdir):
-    layout = Layout(workdir)
-    raw, carriers, airports = _inputs(spark)
-    later = raw.withColumn("source_file", F.lit("f2.csv"))
-    corrected = later.withColumn("arr_delay", F.col("arr_delay") + 1)
-    layers.bronze_ingest(spark, raw.unionByName(later).unionByName(corrected), carriers, airports, layout)
-    layers.silver_clean(spark, layout)
-    expected = layers.silver_tables(raw, carriers, airports)[0].collect()
-    for _ in range(2):
-        assert_same_rows(layers.withdraw_delivery(spark, layout, "f2.csv").collect(), expected)
-
-
 def test_stored_members_keep_their_ids(spark, workdir):
     layout = Layout(workdir)
     layers.layered_etl_run(spark, *_inputs(spark), layout)

@@ -64,7 +64,7 @@ def test_a_stopped_batch_is_not_seen_until_it_is_done_again(spark, workdir, monk
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(months, "_complete", stopped)
+        patch.setattr(months, "complete", stopped)
         with pytest.raises(InterruptedError):
             months.upsert_months(second, 1, table, RAW_SCHEMA, latest_revision_per_key)
     assert glob.glob(f"{table}/year=2019/month=3/{months.BATCH}=1")
