@@ -36,7 +36,7 @@ from flightlake.operators.star import (
     key_dim_airport,
     key_dim_carrier,
 )
-from flightlake.schemas import FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from flightlake.schemas import FACT_COLUMNS, SILVER_COLUMNS
 from flightlake.session import materialize, shared_dir
 from flightlake.sources.versions import is_stored, read_version, replace_tables
 
