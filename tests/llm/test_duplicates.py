@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake.llm import decontamination, repeats, simhash
 
@@ -23,6 +24,25 @@ def test_every_word_is_near_one_codeword():
     assert (simhash.codeword_index(codewords) == codewords >> 11).all()
 
 
+def test_fingerprints_are_majorities_of_shingle_hashes(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, words) for words in (1, 2, 3, 4, 5, 90)]
+    texts += ["Same same SAME same same", "\u00c9t\u00e9\u00a0\u00c9T\u00c9 \u6f22\u5b57\tx\x0by\x0cz\r\n", " lead  and trail ", None, "", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Spark's own hash of a string is XXH64 with seed 42 over its UTF-8 bytes.
+    lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.regexp_extract_all(lower, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
+    shingles = F.when(F.size("words") > 0, F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("words", i, 3), " "))))
+    hashed = docs.withColumn("words", words).select("doc_id", shingles.alias("hashes")).collect()
+    want = {
+        r["doc_id"]: sum((2 * sum(h >> bit & 1 for h in r["hashes"] or ()) > len(r["hashes"] or ())) << bit for bit in range(64))
+        for r in hashed
+    }
+    assert len(set(want.values())) == len(texts) - 2
+    assert {r["doc_id"]: r["fingerprint"] % 2**64 for r in simhash.with_fingerprints(docs).collect()} == want
+
+
 def test_near_pairs_are_those_of_a_plain_search(spark):
     rng = random.Random(3)
     prints = {0, 2**64 - 1}

@@ -1,8 +1,11 @@
 """URL rules, vector search, source mix and shards."""
 
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flightlake.llm import jobs, mixing, sharding, urls, vectors
 
@@ -59,18 +62,23 @@ def test_neighbours_may_have_negative_ids(spark):
     assert sorted(map(tuple, found)) == [(-1, 1, -3, 143), (-1, 2, -2, 132), (0, 1, -3, 130), (0, 2, -2, 120)]
 
 
+def seats_one_by_one(weights, seats: int, caps) -> list[int]:
+    """Each seat to the highest quotient of the moment, until all are full."""
+    held = np.zeros(len(weights), int)
+    for _ in range(seats):
+        quotients = np.where((held < caps) & (np.asarray(weights) > 0), np.asarray(weights) / (2 * held + 1), -1)
+        if quotients.max() < 0:
+            break
+        held[int(np.argmax(quotients))] += 1
+    return held.tolist()
+
+
 def test_highest_quotients():
     rng = random.Random(4)
     for _ in range(50):
         weights = np.array([rng.choice([0, 1, 5, 5, 30, 77]) for _ in range(6)])
         caps, seats = np.array([rng.randrange(20) for _ in range(6)]), rng.randrange(60)
-        held = np.zeros(6, int)
-        for _ in range(seats):
-            quotients = np.where((held < caps) & (weights > 0), weights / (2 * held + 1), -1)
-            if quotients.max() < 0:
-                break
-            held[int(np.argmax(quotients))] += 1
-        assert mixing.apportion(weights, seats, caps).tolist() == held.tolist()
+        assert mixing.apportion(weights, seats, caps).tolist() == seats_one_by_one(weights, seats, caps)
 
 
 def test_targets_stop_at_twice_the_source():
@@ -85,6 +93,35 @@ def corpus(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, shard string")
 
 
+def test_mix_takes_the_words_of_a_plain_reading(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(["word"] * rng.choice([0, 1, 9, 120])), rng.choice(["a", "a", "a", "b", None])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.mix_sources(docs, shards=4).withColumn("draw", F.xxhash64(F.lit(42), "doc_id")).collect()
+    shards, targets = defaultdict(list), {}
+    for row in sorted(drawn, key=lambda r: r["draw"]):
+        shards[row["source"], row["draw"] % 4].append(row)
+        targets[row["source"]] = row["mix_target"]
+    sources = ["a", "b", None]
+    size = {s: sum(r["mix_size"] for r in drawn if r["source"] == s) for s in sources}
+    block = int(sum(targets.values()) / 1000)
+    assert 1 < block < 32
+    total = round(sum(targets.values()) / block)
+    quotas = seats_one_by_one([targets[s] for s in sources], total, [math.ceil(2 * size[s] / block) for s in sources])
+    want = {}
+    for source, quota in zip(sources, quotas, strict=True):
+        own = [shards[source, shard] for shard in range(4)]
+        words = [sum(r["mix_size"] for r in part) for part in own]
+        caps = [math.ceil(2 * n / block) for n in words]
+        full = targets[source] >= 2 * size[source]
+        for part, blocks in zip(own, seats_one_by_one(words, sum(caps) if full else quota, caps), strict=True):
+            reading = [r["doc_id"] for r in part for _ in range(r["mix_size"])] * 2
+            want |= {r["doc_id"]: 0 for r in part}
+            for doc_id in reading[: blocks * block]:
+                want[doc_id] += 1
+    assert {r["doc_id"]: r["mix_taken"] for r in drawn} == want
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = corpus(spark)
     rows = mixing.mix_sources(docs).collect()
