@@ -26,6 +26,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "carrier_ids": CARRIER_DIM_SCHEMA,
 }
 
+CSV_ROWS = 100_000  # about 20 MB of statistics
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
@@ -95,9 +97,13 @@ def read_delivery_csv(
 
 
 def write_delivery_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header and quoted values, as they are; NULL and empty text look the same."""
+    """Write rows as CSV with a header and quoted values, as they are; NULL and empty text look the same.
+
+    No file gets more than ``CSV_ROWS`` rows, as one task has to read it whole.
+    """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_ROWS)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -135,3 +136,10 @@ def test_validation_and_profile_see_the_table_as_stored(spark, small_dir, workdi
     assert types["arr_delay"] == "string" and "extra" in types
     with pytest.raises(ValueError, match="(?s)(weather_delay.*nas_delay|nas_delay.*weather_delay)"):
         queries.validate_columns(spark, workdir)
+
+
+def test_csv_deliveries_are_split_into_files_that_one_task_can_read(spark, workdir):
+    rows = spark.range(2 * files.CSV_ROWS + 1).coalesce(1)
+    files.write_delivery_csv(rows, f"{workdir}/csv")
+    assert len(glob.glob(f"{workdir}/csv/*.csv")) == 3
+    assert files.read_delivery_csv(spark, f"{workdir}/csv", rows.schema).exceptAll(rows).isEmpty()
