@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.session import stored
+
 # Kinds of findings, their pattern, the group that must have a least length, and that length.
 RULES = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 12),
@@ -24,6 +26,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-
 BEFORE, INSIDE, AFTER = 24, 40, 8  # characters that one look of the network takes in
 CODES = 512  # 256 characters, beside a candidate and within one
 WIDTH, TRAITS, FILTERS = 5, 8, 24
+SHAPES = ((CODES, TRAITS), (WIDTH * TRAITS, FILTERS), (FILTERS,), (FILTERS,), (1,))
+ROOTS = slice(-1 - sum(int(np.prod(shape)) for shape in SHAPES), -1)  # spreads in a state; averaged as roots, as they are tiny
+PART = 20_000  # about how many examples one task learns from at a time
+UNIT = 2.0**36  # parts of one in which the values of networks are added up
 
 
 def rule_findings(text: str) -> list[tuple[int, int, str]]:
@@ -83,73 +89,116 @@ class SecretModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(looks) + self.shift, -500, 500)))
 
 
-def train_network(looks: list[tuple[bytes, int]], labels: np.ndarray, rounds: int = 12, batch: int = 128, seed: int = 42) -> SecretModel:
-    """Fit by stochastic gradients. Each example is also shown without its surroundings, so that its own looks count too."""
+def first_state(seed: int = 42) -> np.ndarray:
+    """Random values of a network, then the means and spreads of their gradients, then the number of steps so far."""
     rng = np.random.default_rng(seed)
-    values = [
-        rng.normal(0, 0.5, (CODES, TRAITS)), rng.normal(0, (WIDTH * TRAITS) ** -0.5, (WIDTH * TRAITS, FILTERS)),
-        np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS), np.zeros(1),
+    traits, filters = rng.normal(0, 0.5, SHAPES[0]), rng.normal(0, (WIDTH * TRAITS) ** -0.5, SHAPES[1])
+    values = np.concatenate([traits.ravel(), filters.ravel(), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS), np.zeros(1)])
+    return np.concatenate([values, np.zeros(2 * len(values) + 1)])
+
+
+def arrays(state: np.ndarray) -> list[list[np.ndarray]]:
+    """The values, means and spreads in ``state``, each in the shapes of a network."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES])[:-1]
+    return [
+        [v.reshape(shape) for v, shape in zip(np.split(part, ends), SHAPES, strict=True)]
+        for part in np.split(state[:-1].astype(np.float32), 3)
     ]
-    values = [v.astype(np.float32) for v in values]
-    means, spreads = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    numbers, labels, step = codes(looks), np.asarray(labels, np.float32), 0
+
+
+def train_round(state: np.ndarray, looks: list[tuple[bytes, int]], labels: np.ndarray, seed: int, batch: int = 128) -> np.ndarray:
+    """``state`` after stochastic gradients of all examples. Each is also shown without its surroundings, so that its own looks count too."""
+    (values, means, spreads), step = arrays(state), state[-1]
+    numbers, labels = codes(looks), np.asarray(labels, np.float32)
     numbers, labels = np.concatenate([numbers, np.where(numbers >= 256, numbers, 0)]), np.tile(labels, 2)
-    for _ in range(rounds):
-        order = rng.permutation(len(labels))
-        for at in range(0, len(order), batch):
-            rows = order[at : at + batch]
-            model = SecretModel(*values[:4], float(values[4][0]))
-            answers, place = model.answers(numbers[rows])
-            off = (1 / (1 + np.exp(-np.clip(answers @ values[3] + values[4], -50, 50))) - labels[rows]) / len(rows)
-            back = off[:, None] * values[3] * (answers > 0)
-            chars = np.take_along_axis(numbers[rows][:, :, None], place[:, None, :] + np.arange(WIDTH)[None, :, None], axis=1)
-            runs = values[0][chars.transpose(0, 2, 1)].reshape(len(rows), FILTERS, -1)
-            traits = np.zeros_like(values[0])
-            spread = (back[:, :, None] * values[1].T).reshape(len(rows), FILTERS, WIDTH, TRAITS)
-            np.add.at(traits, chars.transpose(0, 2, 1), spread)
-            slopes = [traits, np.einsum("bf,bfi->if", back, runs), back.sum(axis=0), answers.T @ off, off.sum(keepdims=True)]
-            step += 1
-            for v, m, s, g in zip(values, means, spreads, slopes, strict=True):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                v -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    order = np.random.default_rng(seed).permutation(len(labels))
+    for at in range(0, len(order), batch):
+        rows = order[at : at + batch]
+        model = SecretModel(*values[:4], float(values[4][0]))
+        answers, place = model.answers(numbers[rows])
+        off = (1 / (1 + np.exp(-np.clip(answers @ values[3] + values[4], -50, 50))) - labels[rows]) / len(rows)
+        back = off[:, None] * values[3] * (answers > 0)
+        chars = np.take_along_axis(numbers[rows][:, :, None], place[:, None, :] + np.arange(WIDTH)[None, :, None], axis=1)
+        runs = values[0][chars.transpose(0, 2, 1)].reshape(len(rows), FILTERS, -1)
+        traits = np.zeros_like(values[0])
+        spread = (back[:, :, None] * values[1].T).reshape(len(rows), FILTERS, WIDTH, TRAITS)
+        np.add.at(traits, chars.transpose(0, 2, 1), spread)
+        slopes = [traits, np.einsum("bf,bfi->if", back, runs), back.sum(axis=0), answers.T @ off, off.sum(keepdims=True)]
+        step += 1
+        for v, m, s, g in zip(values, means, spreads, slopes, strict=True):
+            m += 0.1 * (g - m)
+            s += 0.001 * (g * g - s)
+            v -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    return np.concatenate([v.ravel() for v in (*values, *means, *spreads)] + [[step]])
+
+
+def train_part(part: pd.DataFrame, state: np.ndarray, seed: int) -> pd.DataFrame:
+    """``state`` after a round with the examples in ``part``: a row for each number in it, in whole units."""
+    part = part.sort_values(["look", "size", "kind"])
+    after = train_round(state, [*zip(part["look"], part["size"], strict=True)], part["kind"] != "", seed)
+    after[ROOTS] = np.sqrt(after[ROOTS])
+    return pd.DataFrame({"place": np.arange(len(after)), "value": np.rint(after * UNIT).astype(np.int64)})
+
+
+def trainer(state: np.ndarray, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """``train_part`` from a given state."""
+    return lambda part: train_part(part, state, seed)
+
+
+def train_network(examples: DataFrame, parts: int, rounds: int = 12) -> SecretModel:
+    """Fit to all ``examples`` (look, size, kind). In each round every part of them trains the network by itself; the mean of these goes on."""
+    state = first_state()
+    dealt = examples.withColumn("part", F.pmod(F.hash("look", "size"), F.lit(parts))).groupBy("part")
+    for number in range(rounds):
+        each = dealt.applyInPandas(trainer(state, number), "place int, value long")
+        # Sums of whole numbers do not depend on their order, so that the same examples give the same network.
+        means = each.groupBy("place").agg((F.sum("value") / F.count("value")).alias("mean")).toPandas()
+        state = means.sort_values("place")["mean"].to_numpy() / UNIT
+        state[ROOTS] **= 2
+    values = arrays(state)[0]
     return SecretModel(*values[:4], float(values[4][0]))
 
 
-def calibrated(model: SecretModel, looks: list[tuple[bytes, int]], kinds: list[str], recall: float) -> SecretModel:
+def calibrated(model: SecretModel, logits: np.ndarray, kinds: np.ndarray, counts: np.ndarray, recall: float) -> SecretModel:
     """The model with scores that are chances, and a threshold that finds at least ``recall`` of every kind among these examples.
 
-    ``kinds`` is empty for what isn't a secret. Of all such thresholds those with the fewest harmless
-    findings count, and of these the middle one, or a half if that is higher and still among them.
+    ``counts`` is how many examples have each logit and kind; ``kinds`` is empty for what isn't a secret. Of all such
+    thresholds those with the fewest harmless findings count, and of these the middle one, or a half if that is higher
+    and still among them.
     """
-    logits, labels = model.logits(looks), np.array([bool(k) for k in kinds], float)
+    secret = kinds != ""
     # Labels drawn a little towards each other keep the fit finite where the classes are apart.
-    aims = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    aims = np.where(secret, (counts[secret].sum() + 1) / (counts[secret].sum() + 2), 1 / (counts[~secret].sum() + 2))
     slope, shift = 1.0, 0.0
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(slope * logits + shift, -50, 50)))
-        off, weight = chance - aims, chance * (1 - chance) + 1e-9
+        off, weight = counts * (chance - aims), counts * (chance * (1 - chance) + 1e-9)
         second = np.array([[(weight * logits**2).sum() + 1e-3, (weight * logits).sum()], [(weight * logits).sum(), weight.sum() + 1e-3]])
         move = np.linalg.solve(second, [(off * logits).sum(), off.sum()])
         slope, shift = slope - float(np.clip(move[0], -1, 1)), shift - float(np.clip(move[1], -1, 1))
     fitted = replace(model, slope=max(slope, 1e-6), shift=shift)
-    scores, kind = fitted.scores(looks), np.array(kinds)
-    highest = min(np.quantile(scores[kind == k], 1 - recall, method="lower") for k in set(kinds) - {""})
-    harmless = scores[(kind == "") & (scores < highest)].max(initial=0)
+
+    def missed(kind: str) -> float:
+        """The highest logit that a threshold may have for this kind."""
+        below = np.cumsum(counts[kinds == kind])
+        return logits[kinds == kind][np.searchsorted(below, int((below[-1] - 1) * (1 - recall)), side="right")]
+
+    highest = min(missed(kind) for kind in set(kinds) - {""})
+    harmless = logits[~secret & (logits < highest)].max(initial=-np.inf)
+    highest, harmless = (1 / (1 + np.exp(-np.clip(fitted.slope * x + shift, -500, 500))) for x in (highest, harmless))
     return replace(fitted, threshold=float(max(min(0.5, highest), (highest + harmless) / 2)))
 
 
-def train(examples: list[tuple[bytes, int, str]], recall: float = 0.99) -> SecretModel:
-    """Fit on two thirds of the examples (look, its length, kind or nothing) and calibrate on the rest.
+def logit_counts(examples: DataFrame, model: SecretModel) -> pd.DataFrame:
+    """How many of the examples have each kind and logit, in hundredths rounded down and up to 100 either way."""
 
-    Without secrets, or without anything else, in either part, nothing is learned or found.
-    """
-    parts = [[e for i, e in enumerate(sorted(examples)) if (i % 3 == 2) == held_out] for held_out in (False, True)]
-    if any({bool(kind) for _, _, kind in part} != {True, False} for part in parts):
-        empty = np.zeros((CODES, TRAITS), np.float32), np.zeros((WIDTH * TRAITS, FILTERS), np.float32)
-        return SecretModel(*empty, np.zeros(FILTERS, np.float32), np.zeros(FILTERS, np.float32), 0.0)
-    (fit, labels), (held_out, kinds) = (([e[:2] for e in part], [e[2] for e in part]) for part in parts)
-    return calibrated(train_network(fit, np.array([bool(k) for k in labels])), held_out, kinds, recall)
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            logits = model.logits([*zip(batch["look"], batch["size"], strict=True)])
+            yield pd.DataFrame({"kind": batch["kind"], "hundredths": np.floor(100 * np.clip(logits, -100, 100)).astype(np.int32)})
+
+    found = examples.select("look", "size", "kind").mapInPandas(judged, "kind string, hundredths int")
+    return found.groupBy("kind", "hundredths").count().toPandas().sort_values(["hundredths", "kind"])
 
 
 def examples_of(text: str) -> Iterator[tuple[bytes, int, str]]:
@@ -160,23 +209,28 @@ def examples_of(text: str) -> Iterator[tuple[bytes, int, str]]:
         yield (*windows(text, match.start(), match.end())[0], kind)
 
 
-def fit_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000, most: int = 20_000, recall: float = 0.99
-) -> SecretModel:
-    """Learn from the candidates in ``sample`` documents, at most ``most`` of them, each chosen by a hash.
+def fit_secrets(docs: DataFrame, text_col: str = "text", recall: float = 0.99) -> SecretModel:
+    """Learn from every different candidate in all documents: fit on two thirds of them and calibrate on the rest.
 
     A candidate is labelled by the rule whose finding covers it; all others count as harmless.
+    Without secrets, or without anything else, in either part, nothing is learned or found.
     """
-    chosen = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(sample)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen.distinct()), "id")
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([e for text in batch.text for e in examples_of(text or "")], columns=["look", "size", "kind"])
 
-    found = texts.select("text").mapInPandas(labelled, "look binary, size int, kind string")
-    rows = found.distinct().orderBy(F.xxhash64("look"), "look", "size", "kind").limit(most).collect()
-    return train([(bytes(r["look"]), r["size"], r["kind"]) for r in rows], recall)
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    found = texts.mapInPandas(labelled, "look binary, size int, kind string").distinct()
+    examples = stored(found.withColumn("held_out", F.pmod(F.xxhash64("look", "size"), F.lit(3)) == 2))
+    sizes = {(r["held_out"], r["secret"]): r["count"] for r in examples.groupBy("held_out", (F.col("kind") != "").alias("secret")).count().collect()}
+    if len(sizes) < 4:
+        empty = [np.zeros(shape, np.float32) for shape in SHAPES[:4]]
+        return SecretModel(*empty, 0.0)
+    parts = -(-(sizes[False, False] + sizes[False, True]) // PART)
+    model = train_network(examples.where("NOT held_out"), parts)
+    counts = logit_counts(examples.where("held_out"), model)
+    return calibrated(model, counts["hundredths"].to_numpy() / 100, counts["kind"].to_numpy(str), counts["count"].to_numpy(), recall)
 
 
 def all_findings(text: str, model: SecretModel) -> list[tuple[str, int, int, float | None]]:

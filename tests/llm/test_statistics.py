@@ -151,3 +151,20 @@ def test_network_finds_what_the_rules_miss(spark):
     assert [[s[0] for s in secrets.all_findings(t, model)] for t in unseen] == [["learned"], []]
     nothing = secrets.fit_secrets(docs.limit(0))
     assert not secrets.all_findings(unseen[0], nothing) and secrets.all_findings(made_up_secret(rng), nothing)[0][0] == "hex"
+
+
+def test_network_learns_from_all_documents(spark, monkeypatch):
+    rng, seen = random.Random(6), []
+    texts = [(f"see {made_up_secret(rng)} or chapter-{i}-part-{i % 7}-notes",) for i in range(21_000)]
+    train = secrets.train_network
+
+    def watched(examples, parts, **_):
+        seen.append((examples.count(), parts))
+        return train(examples, parts, rounds=2)
+
+    monkeypatch.setattr(secrets, "train_network", watched)
+    docs = spark.createDataFrame(texts, "text string").repartition(4)
+    model, again = secrets.fit_secrets(docs), secrets.fit_secrets(docs.repartition(3))
+    assert seen[0] == seen[1] and seen[0][0] > 27_000 and seen[0][1] == 2
+    assert np.array_equal(model.filters, again.filters) and model.threshold == again.threshold
+    assert [[s[0] for s in secrets.all_findings(t, model)] for t in ("see 9F3A71C04D5E88B2A6C7D1E0F4B39A57 or", "see chapter-7-part-88-notes")] == [["learned"], []]
