@@ -25,6 +25,7 @@ BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64((1 << 24) - 1)
 PIECE = 1 << 23  # strings looked at in one go in very long texts
 FILTER_BLOCKS = 1 << 17
+HELD_POWERS = 1 << 18  # enough for most texts; 4 MB
 PASSAGE = "row long, key long, digest long, start int, length int"
 
 
@@ -33,13 +34,23 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the base, and of its inverse."""
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+_held_powers = cache(_powers)
+
+
 class RollingHash:
     """64-bit hashes of any stretches of ``data``, from one running sum."""
 
     def __init__(self, data: np.ndarray) -> None:
-        powers = np.cumprod(np.full(len(data), BASE, np.uint64))
-        self.back = np.cumprod(np.full(len(data) + 1, pow(BASE, -1, 1 << 64), np.uint64))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * powers, dtype=np.uint64)])
+        size = len(data)
+        powers, back = _held_powers(HELD_POWERS) if size < HELD_POWERS else _powers(size + 1)
+        self.back = back[: size + 1]
+        self.sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_byte_values()[data] * powers[:size], out=self.sums[1:])
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         mixed = (self.sums[end] - self.sums[start]) * self.back[start]

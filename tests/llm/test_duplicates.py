@@ -117,6 +117,14 @@ def test_shards_of_passages_agree_with_one(spark):
     assert found[0] == found[1] and len(found[0]) == 60
 
 
+def test_short_texts_share_the_powers_of_their_hashes():
+    texts = [np.frombuffer(random.Random(n).randbytes(n), np.uint8) for n in (300, 5000, repeats.HELD_POWERS)]
+    short, longer, longest = (repeats.RollingHash(text) for text in texts)
+    assert np.shares_memory(short.back, longer.back) and not np.shares_memory(short.back, longest.back)
+    joined = repeats.RollingHash(np.concatenate([texts[2], texts[0]])).windows(64)
+    assert (joined[-237:] == short.windows(64)).all() and (joined[: len(texts[2]) - 63] == longest.windows(64)).all()
+
+
 def test_suffix_order_and_common_prefixes():
     data = np.frombuffer(b"mississippi" * 3 + b"banana\x00\x00", np.uint8)
     text = data.tobytes()
